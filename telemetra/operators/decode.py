@@ -38,18 +38,26 @@ REJECT_OUTCOMES = tuple(o for o in OUTCOMES if o not in STORED_OUTCOMES)
 
 @dataclass(frozen=True)
 class Registry:
-    """The two registry tables ingest needs, reduced to their join keys."""
+    """The two registry tables ingest needs, reduced to their join keys.
+
+    With ``live`` a delivery sees only things and channels registered by its
+    arrival time (the registry as it was at that moment); otherwise it sees
+    the registry as given.
+    """
 
     things: DataFrame
     channels: DataFrame
+    live: bool = False
 
     def thing_keys(self) -> DataFrame:
-        """One row per lower-cased uuid: ``thing_uuid, id_thing`` (several things may share one)."""
-        return self.things.select(F.lower("uuid").alias("thing_uuid"), F.col("id").alias("id_thing"))
+        """``thing_uuid, id_thing, thing_since`` per thing (several things may share a uuid)."""
+        return self.things.select(
+            F.lower("uuid").alias("thing_uuid"), F.col("id").alias("id_thing"), F.col("dt").alias("thing_since")
+        )
 
     def known_uuids(self) -> DataFrame:
-        """Distinct lower-cased uuids of registered things."""
-        return self.thing_keys().select("thing_uuid").distinct()
+        """Distinct lower-cased uuids of registered things, with the earliest registration."""
+        return self.thing_keys().groupBy("thing_uuid").agg(F.min("thing_since").alias("known_since"))
 
     def channel_map(self) -> DataFrame:
         """``thing_uuid, sensor_id, id_thing, id_sensor, id_thingsensor`` for every channel of an existing thing.
@@ -57,7 +65,7 @@ class Registry:
         ``sensor_id`` is ``id_sensor`` as the int a topic carries (NULL if it cannot be one).
         """
         return (
-            self.channels.select(F.col("id").alias("id_thingsensor"), "id_thing", "id_sensor")
+            self.channels.select(F.col("id").alias("id_thingsensor"), "id_thing", "id_sensor", F.col("dt").alias("channel_since"))
             .join(self.thing_keys(), "id_thing")
             .select(
                 "thing_uuid",
@@ -65,6 +73,7 @@ class Registry:
                 "id_thing",
                 "id_sensor",
                 "id_thingsensor",
+                F.greatest("thing_since", "channel_since").alias("active_since"),
             )
         )
 
@@ -74,10 +83,16 @@ class Registry:
             self.channel_map()
             .filter(F.col("sensor_id").isNotNull())
             .groupBy("thing_uuid", "sensor_id")
-            .agg(F.count(F.lit(1)).alias("n_channels"))
-            .withColumn("attached", F.lit(True))
+            .agg(F.count(F.lit(1)).alias("n_channels"), F.min("active_since").alias("attached_since"))
         )
 
+    def seen_at(self, since: str, arrival: str = "dt") -> F.Column:
+        """Whether a registry row with start time ``since`` is visible to a delivery arriving at ``arrival``."""
+        present = F.col(since).isNotNull()
+        if self.live:
+            present = present & (F.col(since) <= F.col(arrival))
+        return F.coalesce(present, F.lit(False))
+
 
 def split_topic(messages: DataFrame) -> DataFrame:
     """Add ``thing_uuid`` and ``sensor_id`` computed from ``topic``."""
@@ -112,25 +127,25 @@ def classify(messages: DataFrame, registry: Registry) -> DataFrame:
     delivery is duplicated here.
     """
     decorated = decorate(messages)
-    known = registry.known_uuids().withColumn("known", F.lit(True))
-    pairs = registry.attached_pairs()
-    joined = decorated.join(sized(known), "thing_uuid", "left").join(
-        sized(pairs), ["thing_uuid", "sensor_id"], "left"
+    joined = decorated.join(sized(registry.known_uuids()), "thing_uuid", "left").join(
+        sized(registry.attached_pairs()), ["thing_uuid", "sensor_id"], "left"
     )
     flagged = joined.withColumns(
         {
-            "known": F.coalesce("known", F.lit(False)),
-            "attached": F.coalesce("attached", F.lit(False)),
+            "known": registry.seen_at("known_since"),
+            "attached": registry.seen_at("attached_since"),
             "n_channels": F.coalesce("n_channels", F.lit(0)),
         }
     )
-    return flagged.withColumn("outcome", outcome_column())
+    return flagged.withColumn("outcome", outcome_column()).drop("known_since", "attached_since")
 
 
 def known_thing_filter(messages: DataFrame, registry: Registry) -> DataFrame:
     """Deliveries whose topic names a registered thing, each once, columns unchanged."""
     keyed = messages.withColumn("thing_uuid", topic_fn.thing_uuid("topic"))
-    return keyed.join(sized(registry.known_uuids()), "thing_uuid", "left_semi").select(*MESSAGE_COLUMNS)
+    return keyed.join(sized(registry.known_uuids().select("thing_uuid")), "thing_uuid", "left_semi").select(
+        *MESSAGE_COLUMNS
+    )
 
 
 def rejects(classified: DataFrame) -> DataFrame:
@@ -157,8 +172,11 @@ def readings_from_decorated(decorated: DataFrame, registry: Registry) -> DataFra
         & F.col("number_ok")
         & ~F.col("too_long")
     )
-    channels = registry.channel_map().select("thing_uuid", "sensor_id", "id_thingsensor")
-    return candidates.join(sized(channels), ["thing_uuid", "sensor_id"]).select(*READING_COLUMNS)
+    channels = registry.channel_map().select("thing_uuid", "sensor_id", "id_thingsensor", "active_since")
+    joined = candidates.join(sized(channels), ["thing_uuid", "sensor_id"])
+    if registry.live:
+        joined = joined.filter(F.col("active_since") <= F.col("dt"))
+    return joined.select(*READING_COLUMNS)
 
 
 def decode_readings(messages: DataFrame, registry: Registry) -> DataFrame:
