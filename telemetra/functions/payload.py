@@ -32,10 +32,9 @@ _DIGITS_AND_DOTS = r"\A[0-9.]+\z"
 _FOURTEEN_DIGITS = r"\A[0-9]{14}\z"
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 _NUMBER_START = "-0123456789"
+_NOT_BLANK = r"[^ \t\r\n]"
 
 _DOC = "_doc"
-#: Raw member extracts, each computed once per delivery.
-_RAW = ("_json", "_dt_json", "_dt_str", "_v_json", "_v_str", "_v_num")
 
 
 def parsed_document(payload: Column) -> Column:
@@ -43,24 +42,27 @@ def parsed_document(payload: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
 
 
-def _raw_extracts(doc: Column) -> Column:
-    """One struct of the raw ``dt`` and ``value`` member extracts of a parsed document."""
+def _document_members(doc: Column, payload: Column) -> Column:
+    """Whether the payload is one document, ``dt`` as text, and ``value`` as a VARIANT.
 
-    def member(name: str, kind: str) -> Column:
-        return F.try_variant_get(doc, f"$[0].{name}", kind)
-
-    single = (
-        doc.isNotNull()
-        & F.try_variant_get(doc, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(doc, "$[1]", "variant").isNull()
-    )
+    ``[<payload>]`` parses to an array; exactly one document means a second
+    element is absent and the payload is not blank.  ``dt`` is read as text:
+    a string's characters or a number's digits; missing and JSON null give NULL.
+    """
+    single = doc.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull() & payload.rlike(_NOT_BLANK)
     return F.struct(
         single.alias("_json"),
-        F.to_json(member("dt", "variant")).alias("_dt_json"),
-        member("dt", "string").alias("_dt_str"),
-        F.to_json(member("value", "variant")).alias("_v_json"),
-        member("value", "string").alias("_v_str"),
-        member("value", "double").alias("_v_num"),
+        F.try_variant_get(doc, "$[0].dt", "string").alias("_dt_str"),
+        F.try_variant_get(doc, "$[0].value", "variant").alias("_v"),
+    )
+
+
+def _value_forms(value: Column, dt_text: Column) -> Column:
+    """Compact JSON text and string form of ``value``, and the event time the ``dt`` digits spell."""
+    return F.struct(
+        F.to_json(value).alias("_v_json"),
+        F.try_variant_get(value, "$", "string").alias("_v_str"),
+        F.when(dt_text.rlike(_FOURTEEN_DIGITS), _digits_to_time(dt_text)).alias("_dt_time"),
     )
 
 
@@ -93,16 +95,18 @@ def decode_payload(df: DataFrame, payload: str = "payload", arrival: str = "dt")
     """
     p = F.col(payload)
     parsed = df.withColumn(_DOC, parsed_document(p))
-    staged = parsed.select("*", F.inline(F.array(_raw_extracts(F.col(_DOC)))))
+    # Two one-row generators: Catalyst cannot push later filters beneath them,
+    # so the parse and each member extraction run once per delivery.
+    members = parsed.select("*", F.inline(F.array(_document_members(F.col(_DOC), p)))).drop(_DOC)
+    staged = members.select("*", F.inline(F.array(_value_forms(F.col("_v"), F.col("_dt_str"))))).drop("_v")
 
     is_json = F.col("_json")
     is_object = is_json & p.rlike(_OPENS_OBJECT)
 
-    # Event time: a string's characters or a number's digits.
-    dt_json = F.col("_dt_json")
-    dt_absent = dt_json.isNull() | (dt_json == F.lit("null"))
-    dt_text = F.when(F.startswith(dt_json, F.lit('"')), F.col("_dt_str")).otherwise(dt_json)
-    real_time = F.when(dt_text.rlike(_FOURTEEN_DIGITS), _digits_to_time(dt_text))
+    # Event time: missing or null dt falls back to arrival.
+    dt_absent = F.col("_dt_str").isNull()
+    dtread = F.when(dt_absent, F.col(arrival)).otherwise(F.col("_dt_time"))
+    time_ok = dt_absent | F.col("_dt_time").isNotNull()
 
     # Value, typed by the first character of its JSON text.
     v_json = F.col("_v_json")
@@ -110,9 +114,10 @@ def decode_payload(df: DataFrame, payload: str = "payload", arrival: str = "dt")
     v_absent = v_json.isNull() | (v_json == F.lit("null"))
     v_is_string = F.coalesce(v_first == F.lit('"'), F.lit(False))
     v_is_number = F.coalesce(F.instr(F.lit(_NUMBER_START), v_first) > 0, F.lit(False))
+    v_number = F.when(v_is_number, v_json.try_cast("double"))
     digits_and_dots = v_is_string & F.col("_v_str").rlike(_DIGITS_AND_DOTS)
     digits_number = F.when(digits_and_dots, F.col("_v_str").try_cast("double"))
-    value = F.when(v_is_number & (F.col("_v_num") >= 0), F.col("_v_num")).otherwise(digits_number)
+    value = F.when(v_number >= 0, v_number).otherwise(digits_number)
     number_ok = ~(digits_and_dots & digits_number.isNull())
     message = (
         F.when(v_absent | value.isNotNull() | ~number_ok, F.lit(None).cast("string"))
@@ -124,8 +129,8 @@ def decode_payload(df: DataFrame, payload: str = "payload", arrival: str = "dt")
         *df.columns,
         is_json.alias("is_json"),
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        F.when(is_json, F.when(dt_absent, F.col(arrival)).otherwise(real_time)).alias("dtread"),
-        F.when(is_json, dt_absent | real_time.isNotNull()).alias("time_ok"),
+        F.when(is_json, dtread).alias("dtread"),
+        F.when(is_json, time_ok).alias("time_ok"),
         F.when(is_json, value).alias("value"),
         F.when(is_json, number_ok).alias("number_ok"),
         F.when(is_json, message).alias("message"),
