@@ -48,7 +48,8 @@ def close_day(store: HubStore, as_of: _dt.date, on_conflict: str = "error") -> D
     cutoff = _midnight(as_of)
     present = store.readings().filter((F.col("read_date") == F.lit(day)) & (F.col("dt") < F.lit(cutoff)))
     daily = _stamp(rollups.daily_means(present))
-    store.store_rollup(store.daily, daily, DAILY_KEY, on_conflict)
+    this_day = (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
+    store.store_rollup(store.daily, daily, DAILY_KEY, on_conflict, period=this_day)
     store.purge(store.spark.range(1).select(F.lit(day).alias("read_date"), F.lit(cutoff).alias("cutoff")))
     _log_one(store, f"DailyAverageDataInsert({day.day},{day.month},{day.year})")
     return store.daily.read().filter(
@@ -89,7 +90,8 @@ def close_month(store: HubStore, as_of: _dt.date, on_conflict: str = "error") ->
     year, month = _previous_month(as_of)
     daily = store.daily.read().filter((F.col("year") == year) & (F.col("month") == month))
     monthly = _stamp(rollups.monthly_means(daily))
-    store.store_rollup(store.monthly, monthly, MONTHLY_KEY, on_conflict)
+    this_month = (F.col("year") == year) & (F.col("month") == month)
+    store.store_rollup(store.monthly, monthly, MONTHLY_KEY, on_conflict, period=this_month)
     _log_one(store, f"MonthlyAverageDataInsert({month},{year})")
     return store.monthly.read().filter((F.col("year") == year) & (F.col("month") == month))
 
@@ -99,7 +101,7 @@ def close_year(store: HubStore, as_of: _dt.date, on_conflict: str = "error") ->
     year = as_of.year - 1
     monthly = store.monthly.read().filter(F.col("year") == year)
     yearly = _stamp(rollups.yearly_means(monthly))
-    store.store_rollup(store.yearly, yearly, YEARLY_KEY, on_conflict)
+    store.store_rollup(store.yearly, yearly, YEARLY_KEY, on_conflict, period=F.col("year") == year)
     _log_one(store, f"YearlyAverageDataInsert({year})")
     return store.yearly.read().filter(F.col("year") == year)
 

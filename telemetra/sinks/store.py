@@ -170,17 +170,25 @@ class HubStore:
         self.purges.write(days.select("read_date", "cutoff", F.current_timestamp().alias("dt")))
 
     # Rollups ----------------------------------------------------------------
-    def store_rollup(self, table: CommittedTable, rows: DataFrame, keys: list[str], on_conflict: str = "error") -> DataFrame:
+    def store_rollup(
+        self, table: CommittedTable, rows: DataFrame, keys: list[str], on_conflict: str = "error", period=None
+    ) -> DataFrame:
         """Store rollup ``rows`` once per key.
 
         ``on_conflict='error'`` fails, writing nothing, when any key is already
-        stored; ``'skip'`` stores only the missing keys.  Returns what was written.
+        stored -- or, with ``period`` (a condition on the stored rows), when any
+        row of that period is; ``'skip'`` stores only the missing keys.
+        Returns what was written.
         """
-        existing = table.read().select(*keys)
-        clashes = rows.join(existing, keys, "left_semi")
+        stored_rows = table.read()
+        existing = stored_rows.select(*keys)
         if on_conflict == "error":
-            if clashes.limit(1).count() > 0:
-                raise KeyConflict(f"{table.name}: some keys are already stored")
+            if period is not None:
+                taken = stored_rows.filter(period).limit(1).count() > 0
+            else:
+                taken = rows.join(existing, keys, "left_semi").limit(1).count() > 0
+            if taken:
+                raise KeyConflict(f"{table.name}: the period or some keys are already stored")
             fresh = rows
         elif on_conflict == "skip":
             fresh = rows.join(existing, keys, "left_anti")
