@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import rollups
 from telemetra.plans.ingest import ingested_store
+from telemetra.plans.reference_ctes import with_deliveries
 from telemetra.sinks.store import HubStore
 
 DAILY_KEY = ["id_thingsensor", "year", "month", "day"]
@@ -184,3 +185,11 @@ def purge_rolled_up_days(
     days = spark.sql(f"SELECT explode(sequence(DATE'{first.isoformat()}', DATE'{last.isoformat()}')) AS read_date")
     store.purge(days.withColumn("cutoff", F.lit(None).cast("timestamp")))
     return store.readings().drop("read_date")
+
+
+# DuckDB reference SQL over the same tables, used by the tests.
+
+READINGS_AFTER_JANUARY_PURGE_SQL = with_deliveries(
+    """SELECT msg_id, dt, id_thingsensor, dtread, value, message FROM readings
+       WHERE CAST(timezone('UTC', dtread) AS DATE) NOT BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'"""
+)

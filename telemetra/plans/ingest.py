@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from telemetra.operators import connections as conn
 from telemetra.operators import decode
 from telemetra.plans.inputs import Tables
+from telemetra.plans.reference_ctes import with_deliveries
 from telemetra.schemas import MESSAGE_COLUMNS, READING_COLUMNS
 from telemetra.session import run_dir
 from telemetra.sinks.store import HubStore
@@ -108,3 +109,13 @@ def replay_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings re-derived from the payload archive of a batch ingest, with the current registry."""
     t, store = ingested_store(spark, tables_dir, "replay_decode")
     return replay(store, t.registry)
+
+
+# DuckDB reference SQL over the same tables, used by the tests.
+
+STORED_READINGS_SQL = with_deliveries(
+    """SELECT msg_id, dt, id_thingsensor, dtread, value, message, CAST(timezone('UTC', dtread) AS DATE) AS read_date
+       FROM readings"""
+)
+
+REPLAYED_READINGS_SQL = with_deliveries("SELECT msg_id, dt, id_thingsensor, dtread, value, message FROM readings")

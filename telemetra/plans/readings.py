@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import decode, reports, rollups
 from telemetra.plans.inputs import Tables
+from telemetra.plans.reference_ctes import with_deliveries
 from telemetra.schemas import MESSAGE_COLUMNS
 
 
@@ -171,3 +172,141 @@ def approx_active_things_per_day(spark: SparkSession, tables_dir: str) -> DataFr
     """Estimated distinct registered things with stored deliveries per arrival day."""
     t = Tables(spark, tables_dir)
     return reports.active_things_per_day(decode.classify(t.messages, t.registry), t.registry)
+
+
+# DuckDB reference SQL over the same tables, used by the tests to compare each
+# report with an independent implementation.  Dates are taken in UTC.
+
+MESSAGE_SOURCE_SQL = "SELECT msg_id, dt, topic, payload, qos, retained FROM messages"
+
+TOPIC_SPLIT_SQL = with_deliveries("SELECT msg_id, topic, thing_uuid, sensor_id FROM topics")
+
+PAYLOAD_VALIDATE_SQL = with_deliveries("SELECT msg_id, payload, is_json, coalesce(is_object, false) AS is_object FROM decoded")
+
+EVENT_TIME_SQL = with_deliveries("SELECT msg_id, dt, dtread, time_ok FROM decoded WHERE is_json")
+
+NUMERIC_VALUE_SQL = with_deliveries("SELECT msg_id, value, number_ok FROM decoded WHERE is_json")
+
+TEXT_MESSAGE_SQL = with_deliveries(
+    "SELECT msg_id, message, coalesce(length(message) > 256, false) AS too_long FROM decoded WHERE is_json"
+)
+
+REJECT_ROUTING_SQL = with_deliveries(
+    "SELECT msg_id, dt, topic, payload, qos, retained, outcome FROM classified WHERE outcome NOT IN ('ok', 'no_channel')"
+)
+
+KNOWN_THING_FILTER_SQL = with_deliveries(
+    "SELECT msg_id, dt, topic, payload, qos, retained FROM topics WHERE thing_uuid IN (SELECT thing_uuid FROM thing_keys)"
+)
+
+DECODE_READINGS_SQL = with_deliveries("SELECT msg_id, dt, id_thingsensor, dtread, value, message FROM readings")
+
+PERIOD_FILTER_SQL = with_deliveries(
+    """SELECT msg_id, dt, id_thingsensor, dtread, value, message FROM readings
+       WHERE CAST(timezone('UTC', dtread) AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-02-29'"""
+)
+
+LATE_READINGS_SQL = with_deliveries(
+    """SELECT msg_id, dt, id_thingsensor, dtread, value, message,
+              CAST(date_diff('day', CAST(timezone('UTC', dtread) AS DATE), CAST(timezone('UTC', dt) AS DATE)) AS INTEGER) AS days_late
+       FROM readings WHERE CAST(timezone('UTC', dt) AS DATE) > CAST(timezone('UTC', dtread) AS DATE)"""
+)
+
+FUTURE_DATED_READINGS_SQL = with_deliveries(
+    """SELECT msg_id, dt, id_thingsensor, dtread, value, message,
+              (epoch_us(dtread) - epoch_us(dt)) // 1000000 AS lead_seconds
+       FROM readings WHERE dtread > dt"""
+)
+
+DAILY_AVERAGE_SQL = with_deliveries(
+    """SELECT id_thingsensor, year(d) AS year, month(d) AS month, day(d) AS day, avg(value) AS value
+       FROM (SELECT id_thingsensor, CAST(timezone('UTC', dtread) AS DATE) AS d, value FROM readings)
+       GROUP BY id_thingsensor, d"""
+)
+
+MONTHLY_AVERAGE_SQL = (
+    "WITH daily AS (" + DAILY_AVERAGE_SQL + ")\n"
+    "SELECT id_thingsensor, year, month, avg(value) AS value FROM daily GROUP BY id_thingsensor, year, month"
+)
+
+YEARLY_AVERAGE_SQL = (
+    "WITH monthly AS (" + MONTHLY_AVERAGE_SQL + ")\n"
+    "SELECT id_thingsensor, year, avg(value) AS value FROM monthly GROUP BY id_thingsensor, year"
+)
+
+ROLLUP_COVERAGE_SQL = with_deliveries(
+    """SELECT id_thingsensor, year, month, count(*) AS days_with_rows, count(has_value) AS days_with_value,
+              CAST(day(last_day(make_date(year, month, 1))) AS INTEGER) AS days_in_month
+       FROM (SELECT id_thingsensor, year(d) AS year, month(d) AS month, d,
+                    CASE WHEN count(value) > 0 THEN 1 END AS has_value
+             FROM (SELECT id_thingsensor, CAST(timezone('UTC', dtread) AS DATE) AS d, value FROM readings)
+             GROUP BY id_thingsensor, d)
+       GROUP BY id_thingsensor, year, month"""
+)
+
+MESSAGE_OUTCOME_COUNTS_SQL = with_deliveries(
+    """SELECT CAST(timezone('UTC', dt) AS DATE) AS arrival_date, outcome, count(*) AS n_deliveries
+       FROM classified GROUP BY ALL"""
+)
+
+INGEST_RECONCILIATION_SQL = with_deliveries(
+    """SELECT arrival_date, n_deliveries, n_archived, n_rejected, n_readings,
+              n_deliveries = n_archived + n_rejected AS balanced
+       FROM (SELECT CAST(timezone('UTC', dt) AS DATE) AS arrival_date, count(*) AS n_deliveries,
+                    count(*) FILTER (WHERE outcome IN ('ok', 'no_channel')) AS n_archived,
+                    count(*) FILTER (WHERE outcome NOT IN ('ok', 'no_channel')) AS n_rejected,
+                    coalesce(sum(n_channels) FILTER (WHERE outcome = 'ok'), 0) AS n_readings
+             FROM classified GROUP BY 1)"""
+)
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, payload, count(*) AS n_deliveries, count(DISTINCT msg_id) AS n_ids, min(dt) AS first_dt, max(dt) AS last_dt
+FROM messages GROUP BY topic, payload HAVING count(*) >= 2
+"""
+
+CHANNEL_FANOUT_SQL = with_deliveries(
+    """SELECT p.id_thing, p.id_sensor, p.n_channels, coalesce(o.n_ok, 0) AS n_ok
+       FROM (SELECT id_thing, id_sensor, count(*) AS n_channels FROM channels GROUP BY ALL HAVING count(*) >= 2) p
+       LEFT JOIN (SELECT k.id_thing, c.sensor_id AS id_sensor, count(*) AS n_ok
+                  FROM classified c JOIN thing_keys k ON k.thing_uuid = c.thing_uuid
+                  WHERE c.outcome = 'ok' GROUP BY ALL) o
+              ON o.id_thing = p.id_thing AND o.id_sensor = p.id_sensor"""
+)
+
+UNKNOWN_THING_TOPICS_SQL = with_deliveries(
+    """SELECT thing_uuid AS thing_key, count(*) AS n_deliveries, count(DISTINCT topic) AS n_topics,
+              min(dt) AS first_dt, max(dt) AS last_dt
+       FROM classified WHERE outcome = 'unknown_thing' GROUP BY thing_uuid"""
+)
+
+UNATTACHED_SENSOR_TOPICS_SQL = with_deliveries(
+    """SELECT k.id_thing, c.sensor_id, count(*) AS n_deliveries, min(c.dt) AS first_dt, max(c.dt) AS last_dt
+       FROM classified c JOIN thing_keys k ON k.thing_uuid = c.thing_uuid
+       WHERE c.outcome = 'no_channel' GROUP BY k.id_thing, c.sensor_id"""
+)
+
+CONNECTION_USAGE_SQL = with_deliveries(
+    """SELECT u.qos, u.retained, u.topic, u.n_deliveries, u.first_dt, u.last_dt,
+              NOT EXISTS (SELECT 1 FROM connections k WHERE k.qos = u.qos AND k.retained = u.retained AND k.topic = u.topic) AS is_new
+       FROM (SELECT qos, retained, topic, count(*) AS n_deliveries, min(dt) AS first_dt, max(dt) AS last_dt
+             FROM classified WHERE outcome IN ('ok', 'no_channel') GROUP BY qos, retained, topic) u"""
+)
+
+SILENT_CHANNELS_SQL = with_deliveries(
+    """SELECT c.id AS id_thingsensor, c.id_thing, c.id_sensor, c.dt FROM channels c
+       WHERE c.id_thing IN (SELECT id FROM things)
+         AND c.id NOT IN (SELECT id_thingsensor FROM readings)"""
+)
+
+THING_LAST_SEEN_SQL = with_deliveries(
+    """SELECT k.id_thing, coalesce(s.n, 0) AS n_deliveries, s.last_dt
+       FROM thing_keys k
+       LEFT JOIN (SELECT thing_uuid, count(*) AS n, max(dt) AS last_dt FROM classified
+                  WHERE outcome IN ('ok', 'no_channel') GROUP BY thing_uuid) s ON s.thing_uuid = k.thing_uuid"""
+)
+
+TOP_TOPICS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_deliveries DESC, topic ASC) AS INTEGER) AS rank, topic, n_deliveries
+FROM (SELECT topic, count(*) AS n_deliveries FROM messages GROUP BY topic)
+ORDER BY n_deliveries DESC, topic ASC LIMIT 10
+"""

@@ -9,6 +9,7 @@ from telemetra import schemas
 from telemetra.operators import catalog, decode, quality, registry, rollups
 from telemetra.operators.joins import sized
 from telemetra.plans.inputs import Tables
+from telemetra.plans.reference_ctes import with_deliveries
 from telemetra.session import run_dir
 from telemetra.sinks.store import CommittedTable
 
@@ -159,3 +160,119 @@ def registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     tables = {n: registry.apply_defaults(t.read(n), n, schemas.TABLES[n]) for n in REGISTRY_TABLES}
     return load_registry(spark, tables, run_dir(spark, "registry_load"))
+
+
+# DuckDB reference SQL over the same tables, used by the tests.
+
+
+def _unique_sql() -> str:
+    parts = []
+    for table, keys in quality.UNIQUE_KEYS.items():
+        for columns, fold_case in keys:
+            texts = [f"lower({c})" if fold_case else f"CAST({c} AS VARCHAR)" for c in columns]
+            not_null = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{','.join(columns)}' AS key_columns, "
+                f"concat_ws(',', {', '.join(texts)}) AS key_value, count(*) AS n_rows "
+                f"FROM {table} WHERE {not_null} GROUP BY {', '.join(texts)} HAVING count(*) > 1"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _references_sql() -> str:
+    parts = [
+        f"SELECT '{child}' AS table_name, '{column}' AS column_name, id AS row_id, CAST({column} AS BIGINT) AS missing_value "
+        f"FROM {child} WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {parent} WHERE id IS NOT NULL)"
+        for child, column, parent in quality.FOREIGN_KEYS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _domains_sql() -> str:
+    parts = []
+    for table in CHECKED_TABLES:
+        optional = quality.OPTIONAL_COLUMNS.get(table, set())
+        for field in schemas.TABLES[table].fields:
+            if field.name not in optional:
+                parts.append(
+                    f"SELECT '{table}' AS table_name, id AS row_id, '{field.name}' AS column_name, 'not_null' AS rule "
+                    f"FROM {table} WHERE {field.name} IS NULL"
+                )
+        for column, limit in quality.MAX_LENGTHS.get(table, {}).items():
+            parts.append(
+                f"SELECT '{table}' AS table_name, id AS row_id, '{column}' AS column_name, 'too_long' AS rule "
+                f"FROM {table} WHERE length({column}) > {limit}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_UNIQUE_SQL = _unique_sql()
+CHECK_REFERENCES_SQL = _references_sql()
+CHECK_DOMAINS_SQL = _domains_sql()
+
+INTEGRITY_AUDIT_SQL = f"""
+SELECT table_name, 'unique' AS rule, count(*) AS n_violations FROM ({CHECK_UNIQUE_SQL}) GROUP BY table_name
+UNION ALL
+SELECT table_name, 'reference' AS rule, count(*) AS n_violations FROM ({CHECK_REFERENCES_SQL}) GROUP BY table_name
+UNION ALL
+SELECT table_name, rule, count(*) AS n_violations FROM ({CHECK_DOMAINS_SQL}) GROUP BY table_name, rule
+"""
+
+UNIT_DEFAULT_CHECK_SQL = """
+SELECT s.id AS id_sensor, s.name, coalesce(d.n, 0) AS n_defaults
+FROM sensors s LEFT JOIN (SELECT id_sensor, count(*) FILTER (WHERE isdefault) AS n FROM sensor_units GROUP BY id_sensor) d
+       ON d.id_sensor = s.id
+WHERE coalesce(d.n, 0) <> 1
+"""
+
+TOPIC_DIRECTORY_SQL = """
+SELECT c.id AS id_thingsensor, c.id_thing, c.id_sensor, lower(t.uuid) || '/' || CAST(c.id_sensor AS VARCHAR) AS topic
+FROM channels c JOIN things t ON t.id = c.id_thing
+"""
+
+DEFAULT_CHANNEL_SQL = """
+SELECT c.id_thing, lower(t.uuid) AS uuid, c.id AS id_thingsensor, c.id_sensor
+FROM channels c JOIN things t ON t.id = c.id_thing
+WHERE c.id = (SELECT min(c2.id) FROM channels c2 WHERE c2.id_thing = c.id_thing)
+"""
+
+JOIN_THING_SQL = with_deliveries(
+    "SELECT t.msg_id, t.thing_uuid, k.id_thing FROM topics t JOIN thing_keys k ON k.thing_uuid = t.thing_uuid"
+)
+
+JOIN_SENSOR_SQL = with_deliveries(
+    "SELECT t.msg_id, s.id AS id_sensor, s.name AS sensor_name FROM topics t JOIN sensors s ON s.id = t.sensor_id"
+)
+
+JOIN_CHANNEL_SQL = with_deliveries(
+    """SELECT t.msg_id, m.id_thing, m.id_sensor, m.id_thingsensor
+       FROM topics t JOIN channel_map m ON m.thing_uuid = t.thing_uuid AND m.id_sensor = t.sensor_id"""
+)
+
+REGISTRY_LOAD_SQL = (
+    "WITH violations AS (\n"
+    + "\nUNION ALL\n".join(
+        [
+            f"SELECT '{table}' AS table_name, id FROM {table} WHERE ("
+            + " OR ".join(
+                f"(lower({columns[0]}) IN (SELECT lower({columns[0]}) FROM {table} GROUP BY 1 HAVING count(*) > 1))"
+                if fold_case
+                else "(" + ", ".join(columns) + ") IN (SELECT (" + ", ".join(columns) + f") FROM {table} WHERE "
+                + " AND ".join(f"{c} IS NOT NULL" for c in columns)
+                + " GROUP BY ALL HAVING count(*) > 1)"
+                for columns, fold_case in quality.UNIQUE_KEYS[table]
+            )
+            + ")"
+            for table in REGISTRY_TABLES
+        ]
+        + ["SELECT table_name, row_id AS id FROM (" + _references_sql() + ")"]
+        + ["SELECT table_name, row_id AS id FROM (" + _domains_sql() + ") WHERE table_name <> 'connections'"]
+    )
+    + "\n)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS n_rows, "
+        f"count(*) FILTER (WHERE id NOT IN (SELECT id FROM violations WHERE table_name = '{t}')) AS n_loaded, "
+        f"count(*) FILTER (WHERE id IN (SELECT id FROM violations WHERE table_name = '{t}')) AS n_quarantined FROM {t}"
+        for t in REGISTRY_TABLES
+    )
+)
