@@ -119,7 +119,8 @@ class CommittedTable:
             return self.empty()
         full = StructType(self.schema.fields + [StructField("commit", StringType(), True)])
         data = self.spark.read.schema(full).parquet(self.data_path)
-        return data.join(sized(live), "commit", "left_semi").select(*[f.name for f in self.schema.fields])
+        # The commit log holds one short row per write; Spark sizes this join itself.
+        return data.join(live, "commit", "left_semi").select(*[f.name for f in self.schema.fields])
 
 
 class HubStore:

@@ -123,3 +123,15 @@ def test_daily_windows_emit_closed_days_once(spark, scratch):
     expected = jobs.daily_windows(jobs.counted_readings(decode.decode_readings(messages, registry)))
     cols = ["id_thingsensor", "window_start", "value"]
     assert _sorted(final, cols) == _sorted(expected, cols)
+
+
+def test_connection_ids_avoid_taken_ids(spark):
+    from telemetra.operators import connections as conn
+
+    fresh = spark.createDataFrame([(D(2024, 1, 1), 1, False, "a/1"), (D(2024, 1, 1), 2, True, "b/2")], "dt timestamp, qos int, retained boolean, topic string")
+    first = {r.topic: r.id for r in conn.assign_ids(fresh, spark.createDataFrame([], "id bigint")).collect()}
+    # Pretend both first-choice ids are already taken, one of them twice.
+    taken = spark.createDataFrame([(first["a/1"],), (first["b/2"],), (first["b/2"],)], "id bigint")
+    second = {r.topic: r.id for r in conn.assign_ids(fresh, taken).collect()}
+    assert second["a/1"] != first["a/1"] and second["b/2"] != first["b/2"]
+    assert len(set(second.values())) == 2
