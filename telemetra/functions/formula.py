@@ -34,7 +34,7 @@ _PY_OPERAND = re.compile(_OPERAND)
 
 
 def is_safe_formula(text: str) -> bool:
-    """Driver-side guard before a catalog formula becomes a Spark expression."""
+    """Guard, run on the Spark driver, before a catalog formula becomes a Spark expression."""
     if not re.fullmatch(r"[pv0-9. ()+\-*/]*", text):
         return False
     s = _PY_OPERAND.sub("x", text).replace(" ", "")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import rollups
 from telemetra.plans.ingest import ingested_store
-from telemetra.plans.reference_ctes import with_deliveries
+from telemetra.plans.duckdb_sql import with_deliveries
 from telemetra.sinks.store import HubStore
 
 DAILY_KEY = ["id_thingsensor", "year", "month", "day"]
@@ -187,7 +187,7 @@ def purge_rolled_up_days(
     return store.readings().drop("read_date")
 
 
-# DuckDB reference SQL over the same tables, used by the tests.
+# DuckDB SQL stating the same results over the same tables; the tests compare them.
 
 READINGS_AFTER_JANUARY_PURGE_SQL = with_deliveries(
     """SELECT msg_id, dt, id_thingsensor, dtread, value, message FROM readings

@@ -1,4 +1,4 @@
-"""Common table expressions shared by the DuckDB reference SQL of the report queries.
+"""Common table expressions shared by the DuckDB SQL that restates the report queries.
 
 They restate, in DuckDB's SQL over the same tables, how deliveries are split,
 decoded and classified, so the Spark jobs can be compared with an independent

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from telemetra.operators import connections as conn
 from telemetra.operators import decode
 from telemetra.plans.inputs import Tables
-from telemetra.plans.reference_ctes import with_deliveries
+from telemetra.plans.duckdb_sql import with_deliveries
 from telemetra.schemas import MESSAGE_COLUMNS, READING_COLUMNS
 from telemetra.session import run_dir
 from telemetra.sinks.store import HubStore
@@ -111,7 +111,7 @@ def replay_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay(store, t.registry)
 
 
-# DuckDB reference SQL over the same tables, used by the tests.
+# DuckDB SQL stating the same results over the same tables; the tests compare them.
 
 STORED_READINGS_SQL = with_deliveries(
     """SELECT msg_id, dt, id_thingsensor, dtread, value, message, CAST(timezone('UTC', dtread) AS DATE) AS read_date

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import decode, reports, rollups
 from telemetra.plans.inputs import Tables
-from telemetra.plans.reference_ctes import with_deliveries
+from telemetra.plans.duckdb_sql import with_deliveries
 from telemetra.schemas import MESSAGE_COLUMNS
 
 
@@ -174,7 +174,7 @@ def approx_active_things_per_day(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.active_things_per_day(decode.classify(t.messages, t.registry), t.registry)
 
 
-# DuckDB reference SQL over the same tables, used by the tests to compare each
+# DuckDB SQL stating the same results over the same tables; the tests compare each
 # report with an independent implementation.  Dates are taken in UTC.
 
 MESSAGE_SOURCE_SQL = "SELECT msg_id, dt, topic, payload, qos, retained FROM messages"

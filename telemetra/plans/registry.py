@@ -9,7 +9,7 @@ from telemetra import schemas
 from telemetra.operators import catalog, decode, quality, registry, rollups
 from telemetra.operators.joins import sized
 from telemetra.plans.inputs import Tables
-from telemetra.plans.reference_ctes import with_deliveries
+from telemetra.plans.duckdb_sql import with_deliveries
 from telemetra.session import run_dir
 from telemetra.sinks.store import CommittedTable
 
@@ -162,7 +162,7 @@ def registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_registry(spark, tables, run_dir(spark, "registry_load"))
 
 
-# DuckDB reference SQL over the same tables, used by the tests.
+# DuckDB SQL stating the same results over the same tables; the tests compare them.
 
 
 def _unique_sql() -> str:
