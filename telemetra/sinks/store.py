@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -201,7 +200,3 @@ class HubStore:
     def log(self, commands: DataFrame) -> None:
         """Append job log rows (``command``), stamped with the current time."""
         self.job_log.write(commands.select(F.current_timestamp().alias("dt"), "command"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
