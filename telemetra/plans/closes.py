@@ -146,6 +146,40 @@ def day_close_catchup(
     return close_days(store, start, as_of)
 
 
+def scheduled_closes(store: HubStore, start: _dt.date, as_of: _dt.date) -> None:
+    """Every close the schedule would have run from ``start`` up to ``as_of``, in order of level.
+
+    Nightly closes for each day, then the monthly close for each month that
+    ended, then the yearly close for each year that ended, each logged.
+    """
+    close_days(store, start, as_of)
+    months = []
+    y, m = start.year, start.month
+    while _dt.date(y + (m == 12), m % 12 + 1, 1) <= as_of:
+        months.append((y, m))
+        y, m = y + (m == 12), m % 12 + 1
+    if months:
+        daily = store.daily.read().filter(
+            F.make_date("year", "month", F.lit(1)).between(F.lit(_dt.date(*months[0], 1)), F.lit(_dt.date(*months[-1], 1)))
+        )
+        store.store_rollup(store.monthly, _stamp(rollups.monthly_means(daily)), MONTHLY_KEY, "skip")
+        store.log(store.spark.createDataFrame([(f"MonthlyAverageDataInsert({m},{y})",) for y, m in months], "command string"))
+    years = [year for year in range(start.year, as_of.year) if _dt.date(year, 1, 1) >= start.replace(month=1, day=1)]
+    if years:
+        monthly = store.monthly.read().filter(F.col("year").isin(years))
+        store.store_rollup(store.yearly, _stamp(rollups.yearly_means(monthly)), YEARLY_KEY, "skip")
+        store.log(store.spark.createDataFrame([(f"YearlyAverageDataInsert({year})",) for year in years], "command string"))
+
+
+def job_log(
+    spark: SparkSession, tables_dir: str, start: _dt.date = _dt.date(2023, 11, 1), as_of: _dt.date = _dt.date(2025, 3, 1)
+) -> DataFrame:
+    """The job log after every scheduled close from ``start`` to ``as_of`` ran over the data."""
+    _, store = ingested_store(spark, tables_dir, "job_log", arrived_before=_midnight(as_of))
+    scheduled_closes(store, start, as_of)
+    return store.job_log.read()
+
+
 def backfill(store: HubStore) -> DataFrame:
     """Store day, month and year means for every period in the stored readings, skipping stored periods."""
     daily = _stamp(rollups.daily_means(store.readings()))

@@ -127,3 +127,15 @@ def test_late_and_future_readings(spark):
     assert [(r.msg_id, r.days_late) for r in late] == [(0, 2)]
     future = rollups.future_dated_readings(readings).collect()
     assert [(r.msg_id, r.lead_seconds) for r in future] == [(2, 2)]
+
+
+def test_scheduled_closes_log_every_period(spark, scratch):
+    store = _store(spark, scratch, ROWS)
+    closes.scheduled_closes(store, dt.date(2024, 1, 1), dt.date(2024, 3, 1))
+    commands = [r.command for r in store.job_log.read().collect()]
+    assert commands.count("DailyAverageDataInsert(29,2,2024)") == 1
+    assert len([c for c in commands if c.startswith("Daily")]) == 60
+    assert sorted(c for c in commands if c.startswith("Monthly")) == ["MonthlyAverageDataInsert(1,2024)", "MonthlyAverageDataInsert(2,2024)"]
+    monthly = {(r.id_thingsensor, r.month): r.value for r in store.monthly.read().collect()}
+    assert monthly[(4, 1)] == pytest.approx(60.0)
+    assert not [c for c in commands if c.startswith("Yearly")]
