@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions import payload as payload_fn
 from telemetra.functions import topic as topic_fn
-from telemetra.operators.joins import sized
+from telemetra.operators.joins import lookup_join
 from telemetra.schemas import MESSAGE_COLUMNS, READING_COLUMNS
 
 #: Outcomes in the order they are tested.
@@ -127,9 +127,9 @@ def classify(messages: DataFrame, registry: Registry) -> DataFrame:
     delivery is duplicated here.
     """
     decorated = decorate(messages)
-    joined = decorated.join(sized(registry.known_uuids()), "thing_uuid", "left").join(
-        sized(registry.attached_pairs()), ["thing_uuid", "sensor_id"], "left"
-    )
+    keys = split_topic(messages).select("thing_uuid", "sensor_id")
+    with_known = lookup_join(decorated, registry.known_uuids(), ["thing_uuid"], "left", key_frame=keys)
+    joined = lookup_join(with_known, registry.attached_pairs(), ["thing_uuid", "sensor_id"], "left", key_frame=keys)
     flagged = joined.withColumns(
         {
             "known": registry.seen_at("known_since"),
@@ -143,9 +143,8 @@ def classify(messages: DataFrame, registry: Registry) -> DataFrame:
 def known_thing_filter(messages: DataFrame, registry: Registry) -> DataFrame:
     """Deliveries whose topic names a registered thing, each once, columns unchanged."""
     keyed = messages.withColumn("thing_uuid", topic_fn.thing_uuid("topic"))
-    return keyed.join(sized(registry.known_uuids().select("thing_uuid")), "thing_uuid", "left_semi").select(
-        *MESSAGE_COLUMNS
-    )
+    known = registry.known_uuids().select("thing_uuid")
+    return lookup_join(keyed, known, ["thing_uuid"], "left_semi").select(*MESSAGE_COLUMNS)
 
 
 def rejects(classified: DataFrame) -> DataFrame:
@@ -158,7 +157,7 @@ def stored(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("outcome").isin(*STORED_OUTCOMES))
 
 
-def readings_from_decorated(decorated: DataFrame, registry: Registry) -> DataFrame:
+def readings_from_decorated(decorated: DataFrame, registry: Registry, key_frame: DataFrame | None = None) -> DataFrame:
     """One reading per deliverable delivery and matching channel (a pair registered twice gives two).
 
     Only deliveries that can be ``ok`` reach the join: JSON, a sensor id, a good
@@ -173,7 +172,7 @@ def readings_from_decorated(decorated: DataFrame, registry: Registry) -> DataFra
         & ~F.col("too_long")
     )
     channels = registry.channel_map().select("thing_uuid", "sensor_id", "id_thingsensor", "active_since")
-    joined = candidates.join(sized(channels), ["thing_uuid", "sensor_id"])
+    joined = lookup_join(candidates, channels, ["thing_uuid", "sensor_id"], "inner", key_frame=key_frame)
     if registry.live:
         joined = joined.filter(F.col("active_since") <= F.col("dt"))
     return joined.select(*READING_COLUMNS)
@@ -181,4 +180,5 @@ def readings_from_decorated(decorated: DataFrame, registry: Registry) -> DataFra
 
 def decode_readings(messages: DataFrame, registry: Registry) -> DataFrame:
     """Readings ``msg_id, dt, id_thingsensor, dtread, value, message`` of every ``ok`` delivery."""
-    return readings_from_decorated(decorate(messages), registry)
+    keys = split_topic(messages).select("thing_uuid", "sensor_id")
+    return readings_from_decorated(decorate(messages), registry, key_frame=keys)

@@ -2,9 +2,15 @@
 
 A dimension is broadcast only after measuring it: one pass counts its rows
 and sums their bytes.  Under the budget (``telemetra.broadcastLimitBytes``,
-64 MiB by default) the fact side is joined in place with no shuffle.  Over it,
-the join is left to a shuffle join, where adaptive execution splits a hot key
-(one gateway may send a third of all deliveries) across several tasks.
+64 MiB by default) the fact side is joined in place with no shuffle.
+
+Over the budget the join shuffles, and a hot key -- one gateway may send a
+third of all deliveries -- would land in one task.  So the keys holding at
+least ``telemetra.hotKeyRows`` fact rows are found first (a key-only
+aggregation), fact rows of those keys are spread over
+``telemetra.saltBuckets`` salt values, and only the dimension rows of hot
+keys are copied once per salt value.  Results are exactly those of the plain
+join for inner, left, semi and anti joins.
 """
 
 from __future__ import annotations
@@ -54,6 +60,42 @@ def sized(dim: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(dim) if fits_broadcast(dim, limit) else dim
 
 
-def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner", limit: int | None = None) -> DataFrame:
-    """Join ``fact`` to dimension ``dim``, broadcasting ``dim`` only if it measures small."""
-    return fact.join(sized(dim, limit), on, how)
+HOT_KEY_ROWS_KEY = "telemetra.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 2_000_000
+SALT_BUCKETS_KEY = "telemetra.saltBuckets"
+DEFAULT_SALT_BUCKETS = 64
+
+
+def hot_keys(key_frame: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
+    """Key values held by at least ``min_rows`` rows of ``key_frame`` (partial counts before the shuffle)."""
+    return key_frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows).select(*keys)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot: DataFrame, buckets: int) -> DataFrame:
+    """Shuffle join with the rows of ``hot`` keys spread over ``buckets`` salt values."""
+    flag = sized(hot.withColumn("_hot", F.lit(True)))
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
+    salted_fact = fact.join(flag, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))
+    ).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(flag, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_fact.join(salted_dim, keys + ["_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    fact: DataFrame, dim: DataFrame, on, how: str = "inner", key_frame: DataFrame | None = None, limit: int | None = None
+) -> DataFrame:
+    """Join ``fact`` to dimension ``dim``: broadcast if ``dim`` measures small, else a salted shuffle join.
+
+    ``key_frame`` holds the fact's join keys for hot-key detection; pass a
+    cheap projection when ``fact`` is expensive to compute.
+    """
+    if fits_broadcast(dim, limit):
+        return fact.join(F.broadcast(dim), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    conf = fact.sparkSession.conf
+    min_rows = int(conf.get(HOT_KEY_ROWS_KEY, str(DEFAULT_HOT_KEY_ROWS)))
+    buckets = int(conf.get(SALT_BUCKETS_KEY, str(DEFAULT_SALT_BUCKETS)))
+    hot = hot_keys((key_frame if key_frame is not None else fact).select(*keys), keys, min_rows)
+    return salted_join(fact, dim, keys, how, hot, buckets)
