@@ -119,7 +119,9 @@ def test_daily_windows_emit_closed_days_once(spark, scratch):
     q.awaitTermination()
     emitted = spark.read.parquet(out)
     assert emitted.groupBy("id_thingsensor", "window_start").count().filter("count > 1").count() == 0
-    final = jobs.close_open_days(spark, emitted, decode.decode_readings(messages, registry))
+    mark = jobs.final_watermark(q)
+    assert mark is not None
+    final = jobs.close_open_days(spark, emitted, decode.decode_readings(messages, registry), mark)
     expected = jobs.daily_windows(jobs.counted_readings(decode.decode_readings(messages, registry)))
     cols = ["id_thingsensor", "window_start", "value"]
     assert _sorted(final, cols) == _sorted(expected, cols)
