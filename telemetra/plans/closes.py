@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import rollups
-from telemetra.plans.ingest import ingested_store
+from telemetra.plans.ingest import readings_store
 from telemetra.plans.duckdb_sql import with_deliveries
 from telemetra.sinks.store import HubStore
 
@@ -113,13 +113,13 @@ def _months_of(year: int) -> list[tuple[int, int]]:
 
 def close_previous_day(spark: SparkSession, tables_dir: str, as_of: _dt.date = _dt.date(2024, 3, 1)) -> DataFrame:
     """Nightly close at ``as_of`` over deliveries that arrived before it."""
-    _, store = ingested_store(spark, tables_dir, "close_previous_day", arrived_before=_midnight(as_of))
+    _, store = readings_store(spark, tables_dir, "close_previous_day", arrived_before=_midnight(as_of))
     return close_day(store, as_of)
 
 
 def close_previous_month(spark: SparkSession, tables_dir: str, as_of: _dt.date = _dt.date(2024, 3, 1)) -> DataFrame:
     """Monthly close at ``as_of``, after the nightly closes of every day of that month."""
-    _, store = ingested_store(spark, tables_dir, "close_previous_month", arrived_before=_midnight(as_of))
+    _, store = readings_store(spark, tables_dir, "close_previous_month", arrived_before=_midnight(as_of))
     year, month = _previous_month(as_of)
     close_days(store, _dt.date(year, month, 1), as_of.replace(day=1))
     return close_month(store, as_of)
@@ -127,7 +127,7 @@ def close_previous_month(spark: SparkSession, tables_dir: str, as_of: _dt.date =
 
 def close_previous_year(spark: SparkSession, tables_dir: str, as_of: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
     """Yearly close at ``as_of``, after the nightly and monthly closes of that year."""
-    _, store = ingested_store(spark, tables_dir, "close_previous_year", arrived_before=_midnight(as_of))
+    _, store = readings_store(spark, tables_dir, "close_previous_year", arrived_before=_midnight(as_of))
     year = as_of.year - 1
     close_days(store, _dt.date(year, 1, 1), _dt.date(year + 1, 1, 1))
     daily = store.daily.read().filter(F.col("year") == year)
@@ -142,7 +142,7 @@ def day_close_catchup(
     spark: SparkSession, tables_dir: str, start: _dt.date = _dt.date(2023, 11, 1), as_of: _dt.date = _dt.date(2025, 3, 1)
 ) -> DataFrame:
     """Nightly closes for every day from ``start`` up to ``as_of``; the daily store afterwards."""
-    _, store = ingested_store(spark, tables_dir, "day_close_catchup", arrived_before=_midnight(as_of))
+    _, store = readings_store(spark, tables_dir, "day_close_catchup", arrived_before=_midnight(as_of))
     return close_days(store, start, as_of)
 
 
@@ -175,7 +175,7 @@ def job_log(
     spark: SparkSession, tables_dir: str, start: _dt.date = _dt.date(2023, 11, 1), as_of: _dt.date = _dt.date(2025, 3, 1)
 ) -> DataFrame:
     """The job log after every scheduled close from ``start`` to ``as_of`` ran over the data."""
-    _, store = ingested_store(spark, tables_dir, "job_log", arrived_before=_midnight(as_of))
+    _, store = readings_store(spark, tables_dir, "job_log", arrived_before=_midnight(as_of))
     scheduled_closes(store, start, as_of)
     return store.job_log.read()
 
@@ -199,13 +199,13 @@ def backfill(store: HubStore) -> DataFrame:
 
 def rollup_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day, month and year means for every period in the data, stored level by level."""
-    _, store = ingested_store(spark, tables_dir, "rollup_backfill")
+    _, store = readings_store(spark, tables_dir, "rollup_backfill")
     return backfill(store)
 
 
 def rollup_sink(spark: SparkSession, tables_dir: str, day: _dt.date = _dt.date(2024, 2, 29)) -> DataFrame:
     """Store one day's means into an empty daily store and read them back."""
-    _, store = ingested_store(spark, tables_dir, "rollup_sink")
+    _, store = readings_store(spark, tables_dir, "rollup_sink")
     rows = _stamp(rollups.daily_means(store.readings(), day))
     store.store_rollup(store.daily, rows, DAILY_KEY, "error")
     return store.daily.read()
@@ -215,7 +215,7 @@ def purge_rolled_up_days(
     spark: SparkSession, tables_dir: str, first: _dt.date = _dt.date(2024, 1, 1), last: _dt.date = _dt.date(2024, 1, 31)
 ) -> DataFrame:
     """Stored readings left after purging every reading dated ``first`` to ``last``."""
-    _, store = ingested_store(spark, tables_dir, "purge_rolled_up_days")
+    _, store = readings_store(spark, tables_dir, "purge_rolled_up_days")
     days = spark.sql(f"SELECT explode(sequence(DATE'{first.isoformat()}', DATE'{last.isoformat()}')) AS read_date")
     store.purge(days.withColumn("cutoff", F.lit(None).cast("timestamp")))
     return store.readings().drop("read_date")

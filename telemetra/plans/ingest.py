@@ -60,6 +60,22 @@ def ingested_store(spark: SparkSession, tables_dir: str, name: str, arrived_befo
     return t, store
 
 
+def readings_store(spark: SparkSession, tables_dir: str, name: str, arrived_before=None) -> tuple[Tables, HubStore]:
+    """A fresh store holding only the readings of ``tables_dir``'s messages (optionally earlier arrivals).
+
+    The period closes, purges and backfills read nothing but stored readings,
+    so they skip the archive, reject and connection writes of a full ingest.
+    """
+    t = Tables(spark, tables_dir)
+    store = HubStore(spark, run_dir(spark, name), base_connections=t.connections)
+    messages = t.messages
+    if arrived_before is not None:
+        messages = messages.filter(F.col("dt") < F.lit(arrived_before))
+    readings = decode.decode_readings(messages, t.registry).withColumn("read_date", F.to_date("dtread"))
+    store.readings_table.write(readings, LANDED_BATCH, expected_rows=messages.count())
+    return t, store
+
+
 def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole ingest of the landed messages; returns the readings written, with ``read_date``."""
     _, store = ingested_store(spark, tables_dir, "batch_ingest")
