@@ -122,3 +122,12 @@ def test_approx_active_counts_exact_when_small(spark):
     got = {r.read_date.day: r.n_channels for r in reports.active_channels_per_day(readings).collect()}
     exact = {r.d: r.n for r in readings.groupBy(F.dayofmonth(F.to_date("dtread")).alias("d")).agg(F.countDistinct("id_thingsensor").alias("n")).collect()}
     assert got == exact
+
+
+def test_registry_load_balances(spark, small_dir):
+    from telemetra.plans.registry import registry_load
+
+    rows = registry_load(spark, small_dir).collect()
+    assert len(rows) == 8
+    for r in rows:
+        assert r.n_rows == r.n_loaded + r.n_quarantined

@@ -137,3 +137,25 @@ def test_connection_ids_avoid_taken_ids(spark):
     second = {r.topic: r.id for r in conn.assign_ids(fresh, taken).collect()}
     assert second["a/1"] != first["a/1"] and second["b/2"] != first["b/2"]
     assert len(set(second.values())) == 2
+
+
+def test_reject_counts_survive_restart(spark, scratch):
+    from telemetra import schemas as s
+    from telemetra.sinks.store import CommittedTable
+
+    messages = _deliveries(spark)
+    registry = _registry(spark)
+    landing = f"{scratch}/landing/"
+    _land(messages, landing, 4)
+    table = CommittedTable(spark, scratch, "counts", s._schema(("outcome", s.StringType(), True), ("n_deliveries", s.LongType(), True)))
+    checkpoint = f"{scratch}/ck"
+    q = jobs.start_reject_counts(stream_messages(spark, landing, max_files_per_trigger=1), registry, table, checkpoint, trigger={"once": True})
+    q.awaitTermination()
+    q = jobs.start_reject_counts(stream_messages(spark, landing, max_files_per_trigger=1), registry, table, checkpoint)
+    q.awaitTermination()
+    got = {r.outcome: r.n_deliveries for r in table.read().collect()}
+    expected = {
+        r.outcome: r["count"]
+        for r in decode.rejects(decode.classify(messages, registry)).groupBy("outcome").count().collect()
+    }
+    assert got == expected
