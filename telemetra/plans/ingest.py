@@ -121,6 +121,27 @@ def replay(store: HubStore, registry: decode.Registry, payload_ids: DataFrame |
     return decode.decode_readings(as_messages.select(*MESSAGE_COLUMNS), registry).select(*READING_COLUMNS)
 
 
+def replay_after_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings recovered by replaying payloads archived without a channel, once channels are registered.
+
+    Ingest gates each delivery against the registry as it was on arrival, so a
+    delivery whose channel was registered later is archived as ``no_channel``.
+    Replaying exactly those payloads against today's registry yields the
+    readings that were missed.
+    """
+    t = Tables(spark, tables_dir)
+    store = HubStore(spark, run_dir(spark, "replay_after_registration"), base_connections=t.connections)
+    ingest_batch(store, t.messages, decode.Registry(t.things, t.channels, live=True), LANDED_BATCH)
+    return recover_unread_payloads(store, t.registry)
+
+
+def recover_unread_payloads(store: HubStore, registry: decode.Registry) -> DataFrame:
+    """Readings that archived payloads without any stored reading yield under ``registry``."""
+    decoded_ids = store.readings().select(F.col("msg_id").alias("id"))
+    without_reading = store.payloads.read().select("id").join(decoded_ids, "id", "left_anti")
+    return replay(store, registry, without_reading)
+
+
 def replay_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings re-derived from the payload archive of a batch ingest, with the current registry."""
     t, store = ingested_store(spark, tables_dir, "replay_decode")

@@ -310,3 +310,10 @@ SELECT CAST(row_number() OVER (ORDER BY n_deliveries DESC, topic ASC) AS INTEGER
 FROM (SELECT topic, count(*) AS n_deliveries FROM messages GROUP BY topic)
 ORDER BY n_deliveries DESC, topic ASC LIMIT 10
 """
+
+
+def thing_registration_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Things with deliveries before their registration: count, first such arrival, first ok after."""
+    t = Tables(spark, tables_dir)
+    live = decode.Registry(t.things, t.channels, live=True)
+    return reports.registration_gaps(decode.classify(t.messages, live), live)

@@ -159,3 +159,31 @@ def test_reject_counts_survive_restart(spark, scratch):
         for r in decode.rejects(decode.classify(messages, registry)).groupBy("outcome").count().collect()
     }
     assert got == expected
+
+
+def test_replay_recovers_readings_of_later_channels(spark, scratch):
+    from telemetra.plans.ingest import recover_unread_payloads
+
+    # Thing 2 exists from the start; its sensor 6 channel is registered on 2024-01-05.
+    th = things(spark, [(2, D(2023, 1, 1), "sensor", U, False)])
+    ch = channels(spark, [(4, D(2024, 1, 5), 2, 6)])
+    rows = [(d, D(2024, 1, d, 12), f"{U}/6", '{"value":%d}' % d, 1, False) for d in range(1, 9)]
+    messages = spark.createDataFrame(rows, schemas.MESSAGES)
+    store = HubStore(spark, scratch)
+    ingest_batch(store, messages, decode.Registry(th, ch, live=True), "b1")
+    assert sorted(r.msg_id for r in store.readings().collect()) == [5, 6, 7, 8]
+    recovered = recover_unread_payloads(store, decode.Registry(th, ch))
+    assert sorted((r.msg_id, r.value) for r in recovered.collect()) == [(d, float(d)) for d in range(1, 5)]
+
+
+def test_registration_gaps(spark):
+    from telemetra.operators import reports
+
+    th = things(spark, [(2, D(2024, 1, 3), "sensor", U, False)])
+    ch = channels(spark, [(4, D(2023, 1, 1), 2, 6)])
+    rows = [(d, D(2024, 1, d, 12), f"{U}/6", '{"value":1}', 1, False) for d in range(1, 6)]
+    live = decode.Registry(th, ch, live=True)
+    out = reports.registration_gaps(decode.classify(spark.createDataFrame(rows, schemas.MESSAGES), live), live).collect()
+    assert [(r.id_thing, r.n_before, r.first_dt_before, r.first_ok_after) for r in out] == [
+        (2, 2, D(2024, 1, 1, 12), D(2024, 1, 3, 12))
+    ]
