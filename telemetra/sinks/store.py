@@ -87,7 +87,8 @@ class CommittedTable:
         buckets = max(1, -(-(expected_rows or 0) // per_file))
         keys = [F.col(c) for c in self.partition_by]
         if buckets > 1:
-            keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+            # Spread by row position, so even identical copies of one row share the load.
+            keys.append(F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
         return df.repartition(*keys)
 
     def write(self, df: DataFrame, batch: str | None = None, expected_rows: int | None = None) -> str:

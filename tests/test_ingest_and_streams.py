@@ -187,3 +187,22 @@ def test_registration_gaps(spark):
     assert [(r.id_thing, r.n_before, r.first_dt_before, r.first_ok_after) for r in out] == [
         (2, 2, D(2024, 1, 1, 12), D(2024, 1, 3, 12))
     ]
+
+
+def test_busy_day_spreads_over_several_files(spark, scratch):
+    import glob
+
+    rows = [(i, D(2024, 1, 1, 12), 4, D(2024, 1, 1, 12), 1.0, None) for i in range(40)] * 3
+    df = spark.createDataFrame(rows, schemas.READINGS).withColumn("read_date", F.to_date("dtread"))
+    # Small shuffles are merged by adaptive execution; keep them apart to see the buckets.
+    spark.conf.set("telemetra.rowsPerFile", "30")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store = HubStore(spark, scratch)
+        store.readings_table.write(df, "b1", expected_rows=len(rows))
+    finally:
+        spark.conf.unset("telemetra.rowsPerFile")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = glob.glob(f"{scratch}/readings/data/commit=*/read_date=2024-01-01/*.parquet")
+    assert len(files) >= 2
+    assert store.readings().count() == len(rows)
