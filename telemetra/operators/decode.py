@@ -18,14 +18,14 @@ ok             stored, with one reading per matching channel
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions import payload as payload_fn
 from telemetra.functions import topic as topic_fn
-from telemetra.operators.joins import lookup_join
+from telemetra.operators.joins import fits_broadcast, lookup_join
 from telemetra.schemas import MESSAGE_COLUMNS, READING_COLUMNS
 
 #: Outcomes in the order they are tested.
@@ -48,6 +48,19 @@ class Registry:
     things: DataFrame
     channels: DataFrame
     live: bool = False
+    _fits: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def things_fit(self) -> bool:
+        """Whether the thing keys -- an upper bound of every per-uuid dimension -- fit a broadcast."""
+        if "things" not in self._fits:
+            self._fits["things"] = fits_broadcast(self.thing_keys())
+        return self._fits["things"]
+
+    def channels_fit(self) -> bool:
+        """Whether the channel map -- an upper bound of every per-pair dimension -- fits a broadcast."""
+        if "channels" not in self._fits:
+            self._fits["channels"] = fits_broadcast(self.channel_map())
+        return self._fits["channels"]
 
     def thing_keys(self) -> DataFrame:
         """``thing_uuid, id_thing, thing_since`` per thing (several things may share a uuid)."""
@@ -128,8 +141,12 @@ def classify(messages: DataFrame, registry: Registry) -> DataFrame:
     """
     decorated = decorate(messages)
     keys = split_topic(messages).select("thing_uuid", "sensor_id")
-    with_known = lookup_join(decorated, registry.known_uuids(), ["thing_uuid"], "left", key_frame=keys)
-    joined = lookup_join(with_known, registry.attached_pairs(), ["thing_uuid", "sensor_id"], "left", key_frame=keys)
+    with_known = lookup_join(
+        decorated, registry.known_uuids(), ["thing_uuid"], "left", key_frame=keys, fits=registry.things_fit()
+    )
+    joined = lookup_join(
+        with_known, registry.attached_pairs(), ["thing_uuid", "sensor_id"], "left", key_frame=keys, fits=registry.channels_fit()
+    )
     flagged = joined.withColumns(
         {
             "known": registry.seen_at("known_since"),
@@ -144,7 +161,7 @@ def known_thing_filter(messages: DataFrame, registry: Registry) -> DataFrame:
     """Deliveries whose topic names a registered thing, each once, columns unchanged."""
     keyed = messages.withColumn("thing_uuid", topic_fn.thing_uuid("topic"))
     known = registry.known_uuids().select("thing_uuid")
-    return lookup_join(keyed, known, ["thing_uuid"], "left_semi").select(*MESSAGE_COLUMNS)
+    return lookup_join(keyed, known, ["thing_uuid"], "left_semi", fits=registry.things_fit()).select(*MESSAGE_COLUMNS)
 
 
 def rejects(classified: DataFrame) -> DataFrame:
@@ -172,7 +189,9 @@ def readings_from_decorated(decorated: DataFrame, registry: Registry, key_frame:
         & ~F.col("too_long")
     )
     channels = registry.channel_map().select("thing_uuid", "sensor_id", "id_thingsensor", "active_since")
-    joined = lookup_join(candidates, channels, ["thing_uuid", "sensor_id"], "inner", key_frame=key_frame)
+    joined = lookup_join(
+        candidates, channels, ["thing_uuid", "sensor_id"], "inner", key_frame=key_frame, fits=registry.channels_fit()
+    )
     if registry.live:
         joined = joined.filter(F.col("active_since") <= F.col("dt"))
     return joined.select(*READING_COLUMNS)

@@ -84,14 +84,23 @@ def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot:
 
 
 def lookup_join(
-    fact: DataFrame, dim: DataFrame, on, how: str = "inner", key_frame: DataFrame | None = None, limit: int | None = None
+    fact: DataFrame,
+    dim: DataFrame,
+    on,
+    how: str = "inner",
+    key_frame: DataFrame | None = None,
+    limit: int | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join ``fact`` to dimension ``dim``: broadcast if ``dim`` measures small, else a salted shuffle join.
 
     ``key_frame`` holds the fact's join keys for hot-key detection; pass a
-    cheap projection when ``fact`` is expensive to compute.
+    cheap projection when ``fact`` is expensive to compute.  ``fits`` is a
+    decision already made from a measured upper bound of ``dim``.
     """
-    if fits_broadcast(dim, limit):
+    if fits is None:
+        fits = fits_broadcast(dim, limit)
+    if fits:
         return fact.join(F.broadcast(dim), on, how)
     keys = [on] if isinstance(on, str) else list(on)
     conf = fact.sparkSession.conf
