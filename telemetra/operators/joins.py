@@ -102,6 +102,10 @@ def lookup_join(
         fits = fits_broadcast(dim, limit)
     if fits:
         return fact.join(F.broadcast(dim), on, how)
+    if fact.isStreaming:
+        # A stream cannot be counted ahead of time; Spark plans a stream-static
+        # join per micro-batch (ingest's foreachBatch batches take the salted path).
+        return fact.join(dim, on, how)
     keys = [on] if isinstance(on, str) else list(on)
     conf = fact.sparkSession.conf
     min_rows = int(conf.get(HOT_KEY_ROWS_KEY, str(DEFAULT_HOT_KEY_ROWS)))

@@ -206,3 +206,17 @@ def test_busy_day_spreads_over_several_files(spark, scratch):
     files = glob.glob(f"{scratch}/readings/data/commit=*/read_date=2024-01-01/*.parquet")
     assert len(files) >= 2
     assert store.readings().count() == len(rows)
+
+
+def test_stream_joins_over_budget_stay_stream_static(spark, scratch):
+    messages = _deliveries(spark)
+    landing = f"{scratch}/landing/"
+    _land(messages, landing, 2)
+    spark.conf.set("telemetra.broadcastLimitBytes", "0")
+    try:
+        registry = _registry(spark)
+        q = jobs.start_late_readings(stream_messages(spark, landing), registry, f"{scratch}/late", f"{scratch}/ck")
+        q.awaitTermination()
+    finally:
+        spark.conf.unset("telemetra.broadcastLimitBytes")
+    assert q.exception() is None
