@@ -227,3 +227,41 @@ READINGS_AFTER_JANUARY_PURGE_SQL = with_deliveries(
     """SELECT msg_id, dt, id_thingsensor, dtread, value, message FROM readings
        WHERE CAST(timezone('UTC', dtread) AS DATE) NOT BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'"""
 )
+
+_ON_TIME_DAILY = """on_time AS (
+    SELECT id_thingsensor, d, avg(value) AS value
+    FROM (SELECT id_thingsensor, CAST(timezone('UTC', dtread) AS DATE) AS d, value, CAST(timezone('UTC', dt) AS DATE) AS a
+          FROM readings)
+    WHERE a <= d AND d >= DATE '{start}' AND d < DATE '{end}'
+    GROUP BY id_thingsensor, d
+)"""
+
+
+def _on_time(start: str, end: str, select: str) -> str:
+    """The delivery CTEs, the on-time daily means of ``[start, end)``, then ``select``."""
+    ctes = with_deliveries("SELECT 1").rsplit("\nSELECT 1", 1)[0]
+    return ctes + ",\n" + _ON_TIME_DAILY.format(start=start, end=end) + "\n" + select
+
+
+CLOSE_PREVIOUS_DAY_SQL = with_deliveries(
+    """SELECT id_thingsensor, 2024 AS year, 2 AS month, 29 AS day, avg(value) AS value FROM readings
+       WHERE CAST(timezone('UTC', dtread) AS DATE) = DATE '2024-02-29' AND dt < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+       GROUP BY id_thingsensor"""
+)
+
+CLOSE_PREVIOUS_MONTH_SQL = _on_time(
+    "2024-02-01", "2024-03-01",
+    "SELECT id_thingsensor, 2024 AS year, 2 AS month, avg(value) AS value FROM on_time GROUP BY id_thingsensor",
+)
+
+CLOSE_PREVIOUS_YEAR_SQL = _on_time(
+    "2024-01-01", "2025-01-01",
+    """SELECT id_thingsensor, 2024 AS year, avg(value) AS value
+       FROM (SELECT id_thingsensor, month(d) AS m, avg(value) AS value FROM on_time GROUP BY id_thingsensor, m)
+       GROUP BY id_thingsensor""",
+)
+
+DAY_CLOSE_CATCHUP_SQL = _on_time(
+    "2023-11-01", "2025-03-01",
+    "SELECT id_thingsensor, year(d) AS year, month(d) AS month, day(d) AS day, value FROM on_time",
+)
