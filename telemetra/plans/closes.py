@@ -265,3 +265,29 @@ DAY_CLOSE_CATCHUP_SQL = _on_time(
     "2023-11-01", "2025-03-01",
     "SELECT id_thingsensor, year(d) AS year, month(d) AS month, day(d) AS day, value FROM on_time",
 )
+
+_ALL_DAILY = """all_daily AS (
+    SELECT id_thingsensor, year(d) AS year, month(d) AS month, day(d) AS day, avg(value) AS value
+    FROM (SELECT id_thingsensor, CAST(timezone('UTC', dtread) AS DATE) AS d, value FROM readings)
+    GROUP BY id_thingsensor, d
+)"""
+
+ROLLUP_BACKFILL_SQL = (
+    with_deliveries("SELECT 1").rsplit("\nSELECT 1", 1)[0]
+    + ",\n"
+    + _ALL_DAILY
+    + """,
+all_monthly AS (SELECT id_thingsensor, year, month, avg(value) AS value FROM all_daily GROUP BY id_thingsensor, year, month)
+SELECT 'day' AS level, id_thingsensor, year, month, day, value FROM all_daily
+UNION ALL
+SELECT 'month', id_thingsensor, year, month, CAST(NULL AS INTEGER), value FROM all_monthly
+UNION ALL
+SELECT 'year', id_thingsensor, year, CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), avg(value) FROM all_monthly GROUP BY id_thingsensor, year"""
+)
+
+ROLLUP_SINK_SQL = (
+    with_deliveries("SELECT 1").rsplit("\nSELECT 1", 1)[0]
+    + ",\n"
+    + _ALL_DAILY
+    + "\nSELECT id_thingsensor, year, month, day, value FROM all_daily WHERE year = 2024 AND month = 2 AND day = 29"
+)
