@@ -144,10 +144,18 @@ def load_registry(spark: SparkSession, tables: dict[str, DataFrame], root: str)
         target = CommittedTable(spark, root, name, df.schema)
         target.write(loaded)
         stored = target.read()
+        given = df.select(F.lit(1).alias("_given"), F.lit(0).alias("_loaded"))
+        kept = stored.select(F.lit(0).alias("_given"), F.lit(1).alias("_loaded"))
+        totals = given.unionByName(kept).agg(
+            F.sum("_given").cast("bigint").alias("n_rows"), F.sum("_loaded").cast("bigint").alias("n_loaded")
+        )
         counts.append(
-            df.agg(F.count(F.lit(1)).alias("n_rows"))
-            .crossJoin(stored.agg(F.count(F.lit(1)).alias("n_loaded")))
-            .select(F.lit(name).alias("table_name"), "n_rows", "n_loaded", (F.col("n_rows") - F.col("n_loaded")).alias("n_quarantined"))
+            totals.select(
+                F.lit(name).alias("table_name"),
+                F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"),
+                F.coalesce(F.col("n_rows") - F.col("n_loaded"), F.lit(0)).alias("n_quarantined"),
+            )
         )
     out = counts[0]
     for c in counts[1:]:
