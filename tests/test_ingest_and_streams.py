@@ -75,10 +75,10 @@ def test_balance_rerun_and_replay(spark, scratch):
     assert _sorted(replay(store, registry), ["msg_id", "id_thingsensor", "value", "message"]) == readings
 
 
-def _land(messages, folder, parts):
-    """Write deliveries as ``parts`` files in arrival order, one file per write."""
+def _land(messages, folder, parts, slots=None):
+    """Write deliveries as ``parts`` files in arrival order, one file per write (only ``slots`` if given)."""
     ordered = messages.withColumn("_slot", F.ntile(parts).over(Window.orderBy("dt", "msg_id")))
-    for slot in range(1, parts + 1):
+    for slot in slots or range(1, parts + 1):
         ordered.filter(F.col("_slot") == slot).drop("_slot").coalesce(1).write.mode("append").parquet(folder)
 
 
@@ -90,14 +90,16 @@ def test_stream_equals_batch_across_restart(spark, scratch, files_per_trigger):
     ingest_batch(batch_store, messages, registry, "b1")
 
     landing = f"{scratch}/landing/"
-    _land(messages, landing, 4)
+    _land(messages, landing, 4, slots=[1, 2])
     store = HubStore(spark, f"{scratch}/stream", base_connections=_base_connections(spark))
     checkpoint = f"{scratch}/checkpoint"
-    # First run reads part of the landing, then stops.
+    # First run reads what has landed so far, then stops.
     stream = stream_messages(spark, landing, max_files_per_trigger=files_per_trigger)
-    q = jobs.start_ingest(stream, store, lambda: registry, checkpoint, "s", trigger={"once": True})
+    q = jobs.start_ingest(stream, store, lambda: registry, checkpoint, "s")
     q.awaitTermination()
-    # Restart from the checkpoint and drain the rest.
+    assert 0 < store.payloads.read().count() + store.rejects.read().count() < messages.count()
+    # More deliveries land; restart from the checkpoint and drain them.
+    _land(messages, landing, 4, slots=[3, 4])
     stream = stream_messages(spark, landing, max_files_per_trigger=files_per_trigger)
     q = jobs.start_ingest(stream, store, lambda: registry, checkpoint, "s")
     q.awaitTermination()
@@ -113,10 +115,14 @@ def test_daily_windows_emit_closed_days_once(spark, scratch):
     messages = _deliveries(spark)
     registry = _registry(spark)
     landing = f"{scratch}/landing/"
-    _land(messages, landing, 5)
+    _land(messages, landing, 5, slots=[1, 2, 3])
     out, checkpoint = f"{scratch}/daily", f"{scratch}/ck"
     q = jobs.start_daily_average(stream_messages(spark, landing, max_files_per_trigger=1), registry, out, checkpoint)
     q.awaitTermination()
+    # The rest lands; the restarted query emits only days it has not emitted yet.
+    _land(messages, landing, 5, slots=[4, 5])
+    q = jobs.start_daily_average(stream_messages(spark, landing, max_files_per_trigger=1), registry, out, checkpoint)
+    q.awaitTermination()
     emitted = spark.read.parquet(out)
     assert emitted.groupBy("id_thingsensor", "window_start").count().filter("count > 1").count() == 0
     mark = jobs.final_watermark(q)
@@ -146,11 +152,12 @@ def test_reject_counts_survive_restart(spark, scratch):
     messages = _deliveries(spark)
     registry = _registry(spark)
     landing = f"{scratch}/landing/"
-    _land(messages, landing, 4)
+    _land(messages, landing, 4, slots=[1, 2])
     table = CommittedTable(spark, scratch, "counts", s._schema(("outcome", s.StringType(), True), ("n_deliveries", s.LongType(), True)))
     checkpoint = f"{scratch}/ck"
-    q = jobs.start_reject_counts(stream_messages(spark, landing, max_files_per_trigger=1), registry, table, checkpoint, trigger={"once": True})
+    q = jobs.start_reject_counts(stream_messages(spark, landing, max_files_per_trigger=1), registry, table, checkpoint)
     q.awaitTermination()
+    _land(messages, landing, 4, slots=[3, 4])
     q = jobs.start_reject_counts(stream_messages(spark, landing, max_files_per_trigger=1), registry, table, checkpoint)
     q.awaitTermination()
     got = {r.outcome: r.n_deliveries for r in table.read().collect()}
@@ -220,3 +227,32 @@ def test_stream_joins_over_budget_stay_stream_static(spark, scratch):
     finally:
         spark.conf.unset("telemetra.broadcastLimitBytes")
     assert q.exception() is None
+
+
+def test_stream_rereads_registry_each_micro_batch(spark, scratch):
+    reg_dir = f"{scratch}/registry"
+    things(spark, [(1, D(2023, 1, 1), "hub", "abcdef00-0000-4000-8000-000000000001", False)]).write.parquet(f"{reg_dir}/things")
+    channels(spark, [(4, D(2023, 1, 1), 2, 6)]).write.parquet(f"{reg_dir}/channels")
+
+    def registry():
+        return decode.Registry(
+            spark.read.schema(schemas.THINGS).parquet(f"{reg_dir}/things"),
+            spark.read.schema(schemas.CHANNELS).parquet(f"{reg_dir}/channels"),
+        )
+
+    rows = [(d, D(2024, 1, d, 12), f"{U}/6", '{"value":%d}' % d, 1, False) for d in range(1, 5)]
+    landing = f"{scratch}/landing/"
+    deliveries = spark.createDataFrame(rows, schemas.MESSAGES)
+    _land(deliveries, landing, 2, slots=[1])
+    store = HubStore(spark, f"{scratch}/store")
+    checkpoint = f"{scratch}/ck"
+    q = jobs.start_ingest(stream_messages(spark, landing, max_files_per_trigger=1), store, registry, checkpoint, "s")
+    q.awaitTermination()
+    assert store.readings().count() == 0
+    # Thing 2 is registered, then more deliveries land before the next micro-batch runs.
+    things(spark, [(2, D(2024, 1, 2), "sensor", U, False)]).write.mode("append").parquet(f"{reg_dir}/things")
+    _land(deliveries, landing, 2, slots=[2])
+    q = jobs.start_ingest(stream_messages(spark, landing, max_files_per_trigger=1), store, registry, checkpoint, "s")
+    q.awaitTermination()
+    assert sorted(r.msg_id for r in store.readings().collect()) == [3, 4]
+    assert store.rejects.read().filter("outcome = 'unknown_thing'").count() == 2
