@@ -21,6 +21,11 @@ from telemetra.plans.ingest import readings_store
 from telemetra.plans.duckdb_sql import with_deliveries
 from telemetra.sinks.store import HubStore
 
+#: Job log commands, as the scheduled closes record them: day, month and year without zero padding.
+DAILY_COMMAND = "DailyAverageDataInsert({day},{month},{year})"
+MONTHLY_COMMAND = "MonthlyAverageDataInsert({month},{year})"
+YEARLY_COMMAND = "YearlyAverageDataInsert({year})"
+
 DAILY_KEY = ["id_thingsensor", "year", "month", "day"]
 MONTHLY_KEY = ["id_thingsensor", "year", "month"]
 YEARLY_KEY = ["id_thingsensor", "year"]
@@ -52,7 +57,7 @@ def close_day(store: HubStore, as_of: _dt.date, on_conflict: str = "error") -> D
     this_day = (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
     store.store_rollup(store.daily, daily, DAILY_KEY, on_conflict, period=this_day)
     store.purge(store.spark.range(1).select(F.lit(day).alias("read_date"), F.lit(cutoff).alias("cutoff")))
-    _log_one(store, f"DailyAverageDataInsert({day.day},{day.month},{day.year})")
+    _log_one(store, DAILY_COMMAND.format(day=day.day, month=day.month, year=day.year))
     return store.daily.read().filter(
         (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
     )
@@ -77,7 +82,10 @@ def close_days(store: HubStore, start: _dt.date, as_of: _dt.date, on_conflict: s
     store.log(
         days.orderBy("read_date").select(
             F.format_string(
-                "DailyAverageDataInsert(%d,%d,%d)", F.dayofmonth("read_date"), F.month("read_date"), F.year("read_date")
+                DAILY_COMMAND.format(day="%d", month="%d", year="%d"),
+                F.dayofmonth("read_date"),
+                F.month("read_date"),
+                F.year("read_date"),
             ).alias("command")
         )
     )
@@ -93,7 +101,7 @@ def close_month(store: HubStore, as_of: _dt.date, on_conflict: str = "error") ->
     monthly = _stamp(rollups.monthly_means(daily))
     this_month = (F.col("year") == year) & (F.col("month") == month)
     store.store_rollup(store.monthly, monthly, MONTHLY_KEY, on_conflict, period=this_month)
-    _log_one(store, f"MonthlyAverageDataInsert({month},{year})")
+    _log_one(store, MONTHLY_COMMAND.format(month=month, year=year))
     return store.monthly.read().filter((F.col("year") == year) & (F.col("month") == month))
 
 
@@ -103,7 +111,7 @@ def close_year(store: HubStore, as_of: _dt.date, on_conflict: str = "error") ->
     monthly = store.monthly.read().filter(F.col("year") == year)
     yearly = _stamp(rollups.yearly_means(monthly))
     store.store_rollup(store.yearly, yearly, YEARLY_KEY, on_conflict, period=F.col("year") == year)
-    _log_one(store, f"YearlyAverageDataInsert({year})")
+    _log_one(store, YEARLY_COMMAND.format(year=year))
     return store.yearly.read().filter(F.col("year") == year)
 
 
@@ -133,7 +141,7 @@ def close_previous_year(spark: SparkSession, tables_dir: str, as_of: _dt.date =
     daily = store.daily.read().filter(F.col("year") == year)
     store.store_rollup(store.monthly, _stamp(rollups.monthly_means(daily)), MONTHLY_KEY, "skip")
     store.log(
-        spark.createDataFrame([(f"MonthlyAverageDataInsert({m},{y})",) for y, m in _months_of(year)], "command string")
+        spark.createDataFrame([(MONTHLY_COMMAND.format(month=m, year=y),) for y, m in _months_of(year)], "command string")
     )
     return close_year(store, as_of)
 
@@ -163,12 +171,12 @@ def scheduled_closes(store: HubStore, start: _dt.date, as_of: _dt.date) -> None:
             F.make_date("year", "month", F.lit(1)).between(F.lit(_dt.date(*months[0], 1)), F.lit(_dt.date(*months[-1], 1)))
         )
         store.store_rollup(store.monthly, _stamp(rollups.monthly_means(daily)), MONTHLY_KEY, "skip")
-        store.log(store.spark.createDataFrame([(f"MonthlyAverageDataInsert({m},{y})",) for y, m in months], "command string"))
+        store.log(store.spark.createDataFrame([(MONTHLY_COMMAND.format(month=m, year=y),) for y, m in months], "command string"))
     years = [year for year in range(start.year, as_of.year) if _dt.date(year, 1, 1) >= start.replace(month=1, day=1)]
     if years:
         monthly = store.monthly.read().filter(F.col("year").isin(years))
         store.store_rollup(store.yearly, _stamp(rollups.yearly_means(monthly)), YEARLY_KEY, "skip")
-        store.log(store.spark.createDataFrame([(f"YearlyAverageDataInsert({year})",) for year in years], "command string"))
+        store.log(store.spark.createDataFrame([(YEARLY_COMMAND.format(year=year),) for year in years], "command string"))
 
 
 def job_log(
