@@ -49,3 +49,24 @@ def test_stored_readings_prune_by_day(spark, scratch):
     plan = _plan(store.readings().filter(F.col("read_date") == F.lit(dt.date(2024, 1, 1))))
     assert "PartitionFilters: [isnotnull(read_date" in plan
     assert "read_date#" in plan and "= 2024-01-01" in plan
+
+
+def test_decode_stays_in_one_codegen_stage(spark):
+    """Scan, payload generators, filters, join and partial mean share one generated-code stage."""
+    registry = decode.Registry(things(spark), channels(spark))
+    df = rollups.daily_means(decode.decode_readings(_msgs(spark), registry))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        plan = buf.getvalue()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    stages = {
+        line.split("*(")[1].split(")")[0]
+        for line in plan.splitlines()
+        if "*(" in line and ("Generate inline" in line or "partial_avg" in line or "BroadcastHashJoin" in line)
+    }
+    assert len(stages) == 1
+    assert sum("Generate inline" in line and "*(" in line for line in plan.splitlines()) == 2
