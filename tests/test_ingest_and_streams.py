@@ -256,3 +256,22 @@ def test_stream_rereads_registry_each_micro_batch(spark, scratch):
     q.awaitTermination()
     assert sorted(r.msg_id for r in store.readings().collect()) == [3, 4]
     assert store.rejects.read().filter("outcome = 'unknown_thing'").count() == 2
+
+
+def test_compaction_keeps_rows_and_refuses_rewrites(spark, scratch):
+    from telemetra.sinks.store import CompactedBatch
+
+    store = HubStore(spark, scratch)
+    table = store.readings_table
+    for b in range(4):
+        rows = [(b * 10 + i, D(2024, 1, 1 + b), 4, D(2024, 1, 1 + b), float(i), None) for i in range(3)]
+        table.write(spark.createDataFrame(rows, schemas.READINGS).withColumn("read_date", F.to_date("dtread")), f"b{b}")
+    table.write(spark.createDataFrame([(0, D(2024, 1, 1), 4, D(2024, 1, 1), 9.0, None)], schemas.READINGS).withColumn("read_date", F.to_date("dtread")), "b0")
+    before = _sorted(table.read(), ["msg_id", "value"])
+    assert table.compact(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(seconds=1)) is not None
+    assert table.live_commits().count() == 1
+    assert _sorted(table.read(), ["msg_id", "value"]) == before
+    with pytest.raises(CompactedBatch):
+        table.write(spark.createDataFrame([], schemas.READINGS).withColumn("read_date", F.to_date("dtread")), "b1")
+    table.write(spark.createDataFrame([(99, D(2024, 1, 9), 4, D(2024, 1, 9), 1.0, None)], schemas.READINGS).withColumn("read_date", F.to_date("dtread")), "b9")
+    assert table.read().count() == len(before) + 1
