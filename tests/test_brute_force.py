@@ -12,6 +12,7 @@ import pytest
 
 from telemetra.functions.formula import is_safe_formula
 from telemetra.plans import ingest, readings, registry
+from telemetra.plans.duckdb_sql import with_deliveries
 
 TABLES = ["messages", "sensors", "sensor_units", "things", "channels", "connections"]
 
@@ -105,3 +106,17 @@ def test_join_connection_law(spark, tables):
     messages = spark.read.parquet(os.path.join(folder, "messages.parquet"))
     own = messages.select(messages["msg_id"].alias("id"), "qos", "retained", "topic").distinct()
     assert joined.join(own, ["id", "qos", "retained", "topic"], "left_anti").count() == 0
+
+
+def test_approximate_active_things(spark, tables):
+    con, folder = tables
+    exact_sql = with_deliveries(
+        """SELECT CAST(timezone('UTC', c.dt) AS DATE) AS arrival_date, count(DISTINCT k.id_thing)
+           FROM classified c JOIN thing_keys k ON k.thing_uuid = c.thing_uuid
+           WHERE c.outcome IN ('ok', 'no_channel') GROUP BY 1"""
+    )
+    exact = dict(con.execute(exact_sql).fetchall())
+    got = {r.arrival_date: r.n_things for r in readings.approx_active_things_per_day(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    for day, n in exact.items():
+        assert got[day] == n if n < 100 else abs(got[day] - n) <= 0.05 * n
