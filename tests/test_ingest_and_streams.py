@@ -275,3 +275,28 @@ def test_compaction_keeps_rows_and_refuses_rewrites(spark, scratch):
         table.write(spark.createDataFrame([], schemas.READINGS).withColumn("read_date", F.to_date("dtread")), "b1")
     table.write(spark.createDataFrame([(99, D(2024, 1, 9), 4, D(2024, 1, 9), 1.0, None)], schemas.READINGS).withColumn("read_date", F.to_date("dtread")), "b9")
     assert table.read().count() == len(before) + 1
+
+
+def test_live_registry_stream_equals_live_batch(spark, scratch):
+    messages = _deliveries(spark)
+    # Thing 2 and its channels are registered on 5 January, mid-way through the deliveries.
+    th = things(spark, [(2, D(2024, 1, 5), "sensor", U, False)])
+    ch = channels(spark, [(4, D(2024, 1, 5), 2, 6), (5, D(2024, 1, 7), 2, 16)])
+    live = decode.Registry(th, ch, live=True)
+    batch_store = HubStore(spark, f"{scratch}/batch")
+    ingest_batch(batch_store, messages, live, "b1")
+    landing = f"{scratch}/landing/"
+    _land(messages, landing, 3)
+    store = HubStore(spark, f"{scratch}/stream")
+    q = jobs.start_ingest(
+        stream_messages(spark, landing, max_files_per_trigger=1),
+        store,
+        lambda: decode.Registry(th, ch, live=True),
+        f"{scratch}/ck",
+        "live",
+    )
+    q.awaitTermination()
+    cols = ["msg_id", "id_thingsensor", "dtread", "value", "message"]
+    assert _sorted(store.readings(), cols) == _sorted(batch_store.readings(), cols)
+    assert _sorted(store.rejects.read(), ["msg_id", "outcome"]) == _sorted(batch_store.rejects.read(), ["msg_id", "outcome"])
+    assert store.rejects.read().filter("outcome = 'unknown_thing'").count() > 0
