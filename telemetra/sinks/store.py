@@ -131,7 +131,9 @@ class CommittedTable:
         record.coalesce(1).write.mode("append").parquet(self.log_path)
         return commit
 
-    def compact(self, older_than: _dt.datetime, expected_rows: int | None = None) -> str | None:
+    def compact(
+        self, older_than: _dt.datetime, expected_rows: int | None = None, refold: bool = True
+    ) -> str | None:
         """Fold the live rows of every commit made before ``older_than`` into one new commit.
 
         Readers then list one folder instead of many.  The old files stay where
@@ -139,13 +141,18 @@ class CommittedTable:
         commit and retires the old ones, so readers see either all old commits
         or the compacted one, never both.  Batches folded in cannot be rewritten
         afterwards, so choose ``older_than`` past any batch a stream may replay.
+        With ``refold=False`` earlier compaction commits are left as they are, so
+        a regular pass merges only the small commits made since the last one.
         Returns the new commit id, or None when there was nothing to fold.
         """
         live = self.live_commits()
         log = self._log()
         if live is None or log is None:
             return None
-        old = log.join(live, "commit", "left_semi").filter(F.col("at") < F.lit(older_than)).select("commit")
+        old = log.join(live, "commit", "left_semi").filter(F.col("at") < F.lit(older_than))
+        if not refold:
+            old = old.filter(~F.coalesce(F.col("batch").startswith("compaction-"), F.lit(False)))
+        old = old.select("commit")
         retired = [r.commit for r in old.collect()]
         if len(retired) < 2:
             return None
@@ -195,6 +202,10 @@ class HubStore:
         self.job_log = CommittedTable(spark, self.root, "job_log", schemas.JOB_LOG)
         self.purges = CommittedTable(spark, self.root, "purges", schemas.PURGES)
 
+    def ingest_tables(self) -> list[CommittedTable]:
+        """The tables every ingest batch writes."""
+        return [self.new_connections, self.payloads, self.readings_table, self.rejects]
+
     # Connections ------------------------------------------------------------
     def connections(self, exclude_batch: str | None = None) -> DataFrame:
         stored = self.new_connections.read(exclude_batch)

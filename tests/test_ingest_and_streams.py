@@ -300,3 +300,24 @@ def test_live_registry_stream_equals_live_batch(spark, scratch):
     assert _sorted(store.readings(), cols) == _sorted(batch_store.readings(), cols)
     assert _sorted(store.rejects.read(), ["msg_id", "outcome"]) == _sorted(batch_store.rejects.read(), ["msg_id", "outcome"])
     assert store.rejects.read().filter("outcome = 'unknown_thing'").count() > 0
+
+
+def test_stream_with_compaction_equals_batch(spark, scratch):
+    messages = _deliveries(spark)
+    registry = _registry(spark)
+    batch_store = HubStore(spark, f"{scratch}/batch", base_connections=_base_connections(spark))
+    ingest_batch(batch_store, messages, registry, "b1")
+    landing = f"{scratch}/landing/"
+    _land(messages, landing, 5)
+    store = HubStore(spark, f"{scratch}/stream", base_connections=_base_connections(spark))
+    q = jobs.start_ingest(
+        stream_messages(spark, landing, max_files_per_trigger=1), store, lambda: registry, f"{scratch}/ck", "s", compact_every=2
+    )
+    q.awaitTermination()
+    cols = ["msg_id", "id_thingsensor", "dtread", "value", "message", "read_date"]
+    assert _sorted(store.readings(), cols) == _sorted(batch_store.readings(), cols)
+    assert store.payloads.read().count() == batch_store.payloads.read().count()
+    key = ["qos", "retained", "topic", "id", "dt"]
+    assert _sorted(store.connections(), key) == _sorted(batch_store.connections(), key)
+    # Five micro-batches, folded before the third and the fifth: fewer live commits than batches.
+    assert store.readings_table.live_commits().count() < 5
