@@ -11,8 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import language_id, near_duplicates, quality_rules, token_packing
-from telemetra.llm.common import id_text_hash, table
+from telemetra.llm import (
+    html_text,
+    language_id,
+    language_model,
+    license_scan,
+    near_duplicates,
+    nearest_neighbours,
+    quality_model,
+    quality_rules,
+    sentence_pieces,
+    token_packing,
+)
+from telemetra.llm.common import id_text_hash, stored, table
 
 
 def tokenizer_file(name: str) -> str:
@@ -45,3 +56,41 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into pieces and packed into sequences of 4096 tokens."""
     return token_packing.pack_sequences(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return sentence_pieces.encode_pieces(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and labels of every document."""
+    return license_scan.license_digest(license_scan.scan_licenses(table(spark, tables_dir, "documents")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html_text.extract_text(table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return nearest_neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log chance of every document under a language model learnt from four fifths of them."""
+    documents = table(spark, tables_dir, "documents").withColumn("trains", id_text_hash("doc_id") % 5 != 1)
+    scored = language_model.score_texts(documents, "trains")
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learnt quality of every document, fitted to the labels of three quarters of them."""
+    held_out = id_text_hash("doc_id") % 4 == 2
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    measured = stored(quality_model.text_statistics(documents), "text-statistics")
+    model = quality_model.fit_quality(measured.filter("NOT held_out"), table(spark, tables_dir, "labels"))
+    scored = quality_model.score_quality(measured, model)
+    return scored.select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
