@@ -117,7 +117,7 @@ class LanguageModel:
         score = 1 / np.exp(-PHRASE_WEIGHT * np.minimum(counts - fewest[:, None], 500)).sum(axis=1)
         known = letters > 0
         names = [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
-        return names, np.where(known, score, 0.0), np.where(known, letters / (fewest + 1), 0.0)
+        return names, np.where(known, score, 0.0), np.where(known, letters / np.maximum(fewest, 1), 0.0)
 
 
 def _transitions(text: np.ndarray, width: int) -> np.ndarray:
@@ -157,7 +157,7 @@ def _transitions(text: np.ndarray, width: int) -> np.ndarray:
         root[symbol] = target * width * 2 + 1
     table = np.tile(root, (len(following), 1))
     for state, targets in enumerate(following):
-        if targets:
+        if targets and state:  # from the root, every symbol begins a phrase
             table[state, list(targets)] = np.fromiter(targets.values(), dtype=np.int32) * (2 * width)
     return table.ravel()
 
