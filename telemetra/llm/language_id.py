@@ -29,7 +29,7 @@ from telemetra.llm.common import bounded_sample, text_or_empty
 
 #: Labelled documents sampled for each language, and characters taken from each
 #: (a piece that starts at a place set by the document's hash).
-SAMPLE_DOCUMENTS = 400
+SAMPLE_DOCUMENTS = 200
 SAMPLE_PIECE = 250
 #: Longest text behind one automaton.
 SAMPLE_CHARS = SAMPLE_DOCUMENTS * SAMPLE_PIECE
@@ -197,7 +197,7 @@ def identify_languages(df: DataFrame, model: LanguageModel, text_col: str = "tex
     return df.select(*keep, parsed(text_or_empty(text_col)).alias("_parsed")).select(*keep, "_parsed.*")
 
 
-def _portions(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
+def _portions(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive runs of texts with about ``chars`` characters, which bounds the memory of a step."""
     part: list[str] = []
     size = 0

@@ -96,7 +96,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def portions(batch: pa.RecordBatch, text_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def portions(batch: pa.RecordBatch, text_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``text_bytes`` of text each, which bounds the memory of a step."""
     sizes = pa.compute.fill_null(pa.compute.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes) // text_bytes

@@ -33,7 +33,7 @@ from telemetra.llm.near_duplicates import portions
 #: The mark that stands for a space.
 MARK = "▁"
 #: Words and neighbours remembered by a process.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 

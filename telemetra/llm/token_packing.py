@@ -45,7 +45,7 @@ STEP = 1.02
 #: The linear program ends when its waste is within this share of the best possible.
 GAP = 0.003
 #: Distinct words remembered by a tokenizing process.
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 #: Rows that share a rank shard, on average.
 SHARD_ROWS = 50_000
 
