@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import math
+from collections.abc import Iterator
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +61,25 @@ def bounded_sample(df: DataFrame, label: str, per_label: int, order: Column) ->
     return near.withColumn("_rank", rank).filter(F.col("_rank") <= per_label).drop("_rank", "_rows", "_order")
 
 
+T = TypeVar("T")
+
+
+def released(results: Iterator[T]) -> Iterator[T]:
+    """Pass on a task's results, then hand the memory that they took back to the system.
+
+    Python workers outlive their tasks; without this they would hold on to it
+    while later stages need it.
+    """
+    try:
+        yield from results
+    finally:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
 #: Labels that a sampled model may tell apart.
 MAX_LABELS = 500
 

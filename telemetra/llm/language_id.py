@@ -21,11 +21,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.common import bounded_sample, text_or_empty
+from telemetra.llm.common import bounded_sample, released, text_or_empty
 
 #: Labelled documents sampled for each language, and characters taken from each
 #: (a piece that starts at a place set by the document's hash).
@@ -180,32 +181,25 @@ def identify_languages(df: DataFrame, model: LanguageModel, text_col: str = "tex
     """``df`` with ``lang_pred``, ``score`` (0 to 1) and ``letters_per_phrase``, which replace columns of those names."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, letters_per_phrase double")
-    def parsed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def parsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            out = [shared.value.predict(part) for part in _portions(texts.tolist())]
-            yield pd.DataFrame(
-                {
-                    "lang_pred": [name for names, _, _ in out for name in names],
-                    "score": np.concatenate([s for _, s, _ in out]) if out else [],
-                    "letters_per_phrase": np.concatenate([r for _, _, r in out]) if out else [],
-                }
-            )
+            parts = [shared.value.predict(part.to_pylist()) for part in _portions(texts)]
+            columns = [[x for part in parts for x in part[k]] for k in range(3)]
+            yield pa.StructArray.from_arrays([pa.array(columns[0], pa.string()), *[pa.array(c, pa.float64()) for c in columns[1:]]], ["lang_pred", "score", "letters_per_phrase"])
+
+    @F.arrow_udf("lang_pred string, score double, letters_per_phrase double")
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return released(parsed(batches))
 
     made = ("lang_pred", "score", "letters_per_phrase")
     keep: list[Column] = [F.col(f"`{c}`") for c in df.columns if c not in made]
-    return df.select(*keep, parsed(text_or_empty(text_col)).alias("_parsed")).select(*keep, "_parsed.*")
-
-
-def _portions(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
-    """Consecutive runs of texts with about ``chars`` characters, which bounds the memory of a step."""
-    part: list[str] = []
-    size = 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+    return df.select(*keep, identified(text_or_empty(text_col)).alias("_parsed")).select(*keep, "_parsed.*")
+
+
+def _portions(texts: pa.Array, text_bytes: int = 2_000_000) -> Iterator[pa.Array]:
+    """Consecutive slices with about ``text_bytes`` of text, which bounds the memory of a step."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // text_bytes
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for a, b in zip(edges, edges[1:], strict=False):
+        if b > a:
+            yield texts.slice(a, b - a)

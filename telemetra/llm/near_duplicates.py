@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.llm.common import stored, text_or_empty
+from telemetra.llm.common import released, stored, text_or_empty
 from telemetra.llm.shingles import HASH_BITS, mixed, shingle_sets
 from telemetra.operators.joins import lookup_join, sized
 
@@ -193,7 +193,7 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     id_type = rows.schema["id"].dataType.simpleString()
     shape = f"id {id_type}, v1 bigint, v2 bigint, size bigint, bands array<bigint>, shingles array<int>"
     # The row number is stored with the row, so it stays the same from here on.
-    signed = stored(rows.mapInArrow(_signed, shape).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    signed = stored(rows.mapInArrow(lambda batches: released(_signed(batches)), shape).withColumn("row", F.monotonically_increasing_id()), "signatures")
     nodes = stored(signed.groupBy("v1", "v2").agg(F.min("row").alias("node"), F.min("id").alias("least"), F.count(F.lit(1)).alias("copies")), "nodes")
     firsts = signed.filter("size > 0").join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     banded = firsts.select(F.col("row").alias("node"), "size", F.explode("bands").alias("bucket"))

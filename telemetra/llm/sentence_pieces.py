@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.llm.common import released
 from telemetra.llm.near_duplicates import portions
 
 #: The mark that stands for a space.
@@ -149,7 +150,7 @@ def encode_pieces(df: DataFrame, model_path: str, id_col: str = "doc_id", text_c
 
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encoded, f"id {kind}, ids array<int>, n_ids long, restored boolean").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(lambda batches: released(encoded(batches)), f"id {kind}, ids array<int>, n_ids long, restored boolean").withColumnRenamed("id", id_col)
 
 
 def decode_pieces(df: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:

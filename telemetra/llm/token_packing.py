@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.llm.common import stored
+from telemetra.llm.common import released, stored
 from telemetra.llm.near_duplicates import portions
 from telemetra.operators.joins import lookup_join
 
@@ -128,7 +128,7 @@ def tokenized_pieces(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+    return rows.mapInArrow(lambda batches: released(cut(batches)), f"id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
 
 
 def size_classes(length: int = LENGTH) -> np.ndarray:
