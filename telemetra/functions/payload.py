@@ -46,10 +46,13 @@ def _document_members(doc: Column, payload: Column) -> Column:
     """Whether the payload is one document, ``dt`` as text, and ``value`` as a VARIANT.
 
     ``[<payload>]`` parses to an array; exactly one document means a second
-    element is absent and the payload is not blank.  ``dt`` is read as text:
+    element is absent and the payload is not blank.  A payload that closes the
+    array itself (``{"value":1}] junk``) fails to parse as an object's member.
+    ``dt`` is read as text:
     a string's characters or a number's digits; missing and JSON null give NULL.
     """
-    single = doc.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull() & payload.rlike(_NOT_BLANK)
+    alone = F.when(payload.contains("]"), F.try_parse_json(F.concat(F.lit('{"k":'), payload, F.lit("}"))).isNotNull()).otherwise(True)
+    single = doc.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull() & payload.rlike(_NOT_BLANK) & alone
     return F.struct(
         single.alias("_json"),
         F.try_variant_get(doc, "$[0].dt", "string").alias("_dt_str"),

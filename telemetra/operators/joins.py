@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, ByteType, IntegerType, ShortType, StringType
+from pyspark.sql.types import AtomicType, BooleanType, ByteType, IntegerType, ShortType, StringType, VariantType
 
 from telemetra.session import broadcast_limit
 
@@ -74,7 +74,9 @@ def hot_keys(key_frame: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
 def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot: DataFrame, buckets: int) -> DataFrame:
     """Shuffle join with the rows of ``hot`` keys spread over ``buckets`` salt values."""
     flag = sized(hot.withColumn("_hot", F.lit(True)))
-    salt = F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
+    # A hash of the row's own values: a retried task deals its rows out as it did before.
+    plain = [F.col(f"`{f.name}`") for f in fact.schema.fields if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType)]
+    salt = F.pmod(F.xxhash64(*plain), F.lit(buckets))
     salted_fact = fact.join(flag, keys, "left").withColumn(
         "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))
     ).drop("_hot")

@@ -125,7 +125,7 @@ def payloads(draw):
     if damage == "quotes":
         return body.replace('"', "'")
     if damage == "trailing":
-        return body + " x"
+        return body + draw(st.sampled_from([" x", "]", "],[2", "}", "] junk"]))
     if damage == "array":
         return "[" + body + "]"
     if damage == "scalar":
