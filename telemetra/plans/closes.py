@@ -78,17 +78,13 @@ def close_days(store: HubStore, start: _dt.date, as_of: _dt.date, on_conflict: s
     days = spark.sql(
         f"SELECT explode(sequence(DATE'{start.isoformat()}', DATE'{(as_of - _dt.timedelta(days=1)).isoformat()}')) AS read_date"
     )
-    store.purge(days.select("read_date", F.to_timestamp(F.date_add("read_date", 1)).alias("cutoff")))
-    store.log(
-        days.orderBy("read_date").select(
-            F.format_string(
-                DAILY_COMMAND.format(day="%d", month="%d", year="%d"),
-                F.dayofmonth("read_date"),
-                F.month("read_date"),
-                F.year("read_date"),
-            ).alias("command")
-        )
+    command = F.format_string(
+        DAILY_COMMAND.format(day="%d", month="%d", year="%d"), F.dayofmonth("read_date"), F.month("read_date"), F.year("read_date")
     )
+    # A day already logged was closed and purged by an earlier run.
+    fresh = days.withColumn("command", command).join(store.job_log.read().select("command").distinct(), "command", "left_anti")
+    store.purge(fresh.select("read_date", F.to_timestamp(F.date_add("read_date", 1)).alias("cutoff")))
+    store.log(fresh.orderBy("read_date").select("command"))
     return store.daily.read().filter(
         (F.make_date("year", "month", "day") >= F.lit(start)) & (F.make_date("year", "month", "day") < F.lit(as_of))
     )
@@ -190,12 +186,14 @@ def job_log(
 
 def backfill(store: HubStore) -> DataFrame:
     """Store day, month and year means for every period in the stored readings, skipping stored periods."""
-    daily = _stamp(rollups.daily_means(store.readings()))
-    store.store_rollup(store.daily, daily, DAILY_KEY, "skip")
-    monthly = _stamp(rollups.monthly_means(store.daily.read()))
-    store.store_rollup(store.monthly, monthly, MONTHLY_KEY, "skip")
-    yearly = _stamp(rollups.yearly_means(store.monthly.read()))
-    store.store_rollup(store.yearly, yearly, YEARLY_KEY, "skip")
+
+    def add(table, rows: DataFrame, keys: list[str]) -> None:
+        period = [k for k in keys if k != "id_thingsensor"]
+        store.store_rollup(table, _stamp(rows.join(table.read().select(*period).distinct(), period, "left_anti")), keys, "skip")
+
+    add(store.daily, rollups.daily_means(store.readings()), DAILY_KEY)
+    add(store.monthly, rollups.monthly_means(store.daily.read()), MONTHLY_KEY)
+    add(store.yearly, rollups.yearly_means(store.monthly.read()), YEARLY_KEY)
     null_int = F.lit(None).cast("int")
     d = store.daily.read().select(F.lit("day").alias("level"), "id_thingsensor", "year", "month", "day", "value")
     m = store.monthly.read().select(F.lit("month").alias("level"), "id_thingsensor", "year", "month", null_int.alias("day"), "value")

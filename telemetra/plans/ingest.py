@@ -137,15 +137,16 @@ def replay_after_registration(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def recover_unread_payloads(store: HubStore, registry: decode.Registry) -> DataFrame:
     """Readings that archived payloads without any stored reading yield under ``registry``."""
-    decoded_ids = store.readings().select(F.col("msg_id").alias("id"))
+    # Purged readings count as read: recovery must not bring them back.
+    decoded_ids = store.readings_table.read().select(F.col("msg_id").alias("id"))
     without_reading = store.payloads.read().select("id").join(decoded_ids, "id", "left_anti")
     return replay(store, registry, without_reading)
 
 
-def replay_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings re-derived from the payload archive of a batch ingest, with the current registry."""
+def replay_decode(spark: SparkSession, tables_dir: str, payload_ids: DataFrame | None = None) -> DataFrame:
+    """Readings re-derived from the payload archive of a batch ingest (or from its ``payload_ids``), with the current registry."""
     t, store = ingested_store(spark, tables_dir, "replay_decode")
-    return replay(store, t.registry)
+    return replay(store, t.registry, payload_ids)
 
 
 # DuckDB SQL stating the same results over the same tables; the tests compare them.

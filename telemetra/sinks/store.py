@@ -218,12 +218,12 @@ class HubStore:
         """Stored readings, less every purged date's readings that arrived before its cutoff."""
         stored = self.readings_table.read()
         purges = self.purges.read()
-        gone = purges.groupBy("read_date").agg(F.max(F.coalesce("cutoff", F.lit(_dt.datetime(9999, 12, 31)))).alias("_cutoff"))
+        gone = purges.groupBy("read_date").agg(F.max(F.coalesce("cutoff", "dt")).alias("_cutoff"))
         joined = stored.join(sized(gone), "read_date", "left")
         return joined.filter(F.col("_cutoff").isNull() | (F.col("dt") >= F.col("_cutoff"))).select(*stored.columns)
 
     def purge(self, days: DataFrame) -> None:
-        """Delete stored readings of ``days`` (``read_date`` and ``cutoff``; NULL cutoff removes all)."""
+        """Delete stored readings of ``days`` (``read_date`` and ``cutoff``; a NULL cutoff removes all that arrived before the purge)."""
         self.purges.write(days.select("read_date", "cutoff", F.current_timestamp().alias("dt")))
 
     # Rollups ----------------------------------------------------------------

@@ -139,3 +139,14 @@ def test_scheduled_closes_log_every_period(spark, scratch):
     monthly = {(r.id_thingsensor, r.month): r.value for r in store.monthly.read().collect()}
     assert monthly[(4, 1)] == pytest.approx(60.0)
     assert not [c for c in commands if c.startswith("Yearly")]
+
+
+def test_rerun_of_closes_adds_no_log_row_and_no_late_channel(spark, small_dir):
+    _, store = closes.readings_store(spark, small_dir, "rerun")
+    start, as_of = dt.date(2024, 1, 10), dt.date(2024, 1, 12)
+    for _ in range(2):
+        closes.close_days(store, start, as_of, "skip")
+    assert store.job_log.read().count() == 2
+    closed = store.daily.read().count()
+    closes.backfill(store)
+    assert store.daily.read().filter("year = 2024 AND month = 1 AND day IN (10, 11)").count() == closed
