@@ -1,62 +1,74 @@
 """Unit formulas stored as text: arithmetic over ``pv``, the value in the default unit.
 
 A formula may use only ``pv``, decimal numbers, ``+ - * /``, spaces and
-parentheses.  Well-formedness is decided by reduction on the JVM: operands
-become ``x``, then ``(x)`` and ``x op x`` are folded repeatedly; a formula is
-well formed exactly when it folds to a single ``x``.
+parentheses.  It is ordinary arithmetic on doubles; dividing by zero gives NULL.
 """
 
 from __future__ import annotations
 
+import ast
+import operator
 import re
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPERAND = r"pv|[0-9]+\.?[0-9]*|\.[0-9]+"
-_ALLOWED = r"\A[pv0-9. ()+\-*/]*\z"
-#: Fold rounds; each removes one nesting level or halves an operator chain, so
-#: this covers any formula within the 50-character column limit.
-_ROUNDS = 40
+_ALLOWED = re.compile(r"[pv0-9. ()+\-*/]+")
+_NUMBER = re.compile(r"[0-9]+\.?[0-9]*|\.[0-9]+")
+_OPERATORS = {ast.Add: operator.add, ast.Sub: operator.sub, ast.Mult: operator.mul, ast.Div: F.try_divide}
+_SIGNS = (ast.UAdd, ast.USub)
+
+
+def _parsed(text: str) -> ast.expr | None:
+    """Syntax tree of a formula, or None if ``text`` is none."""
+    if not _ALLOWED.fullmatch(text):
+        return None
+    try:
+        tree = ast.parse(_NUMBER.sub(lambda n: f" {float(n[0])!r} ", text).strip(), mode="eval").body
+    except SyntaxError:
+        return None
+    for node in ast.walk(tree):
+        known = isinstance(node, (ast.BinOp, ast.UnaryOp, ast.Constant, ast.Load, *_OPERATORS, *_SIGNS))
+        if not known and not (isinstance(node, ast.Name) and node.id == "pv"):
+            return None
+    return tree
+
+
+def is_safe_formula(text: str) -> bool:
+    """Whether ``text`` is a well-formed formula."""
+    return _parsed(text) is not None
 
 
 def formula_ok(expression: Column) -> Column:
     """True when ``expression`` is NULL or a well-formed arithmetic formula over ``pv``."""
-    s = F.regexp_replace(F.regexp_replace(expression, _OPERAND, "x"), " ", "")
-    for _ in range(_ROUNDS):
-        s = F.regexp_replace(s, r"(\A|[-+*/(])[-+]x", "$1x")
-        s = F.regexp_replace(s, r"\(x\)", "x")
-        s = F.regexp_replace(s, r"x[-+*/]x", "x")
-    return expression.isNull() | (expression.rlike(_ALLOWED) & (s == F.lit("x")))
 
+    @F.pandas_udf("boolean")
+    def well_formed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: text is None or is_safe_formula(text)).astype(bool)
 
-_PY_OPERAND = re.compile(_OPERAND)
+    return well_formed(expression)
 
 
-def is_safe_formula(text: str) -> bool:
-    """Guard, run on the Spark driver, before a catalog formula becomes a Spark expression."""
-    if not re.fullmatch(r"[pv0-9. ()+\-*/]*", text):
-        return False
-    s = _PY_OPERAND.sub("x", text).replace(" ", "")
-    for _ in range(_ROUNDS):
-        s = re.sub(r"(\A|[-+*/(])[-+]x", r"\1x", s)
-        s = s.replace("(x)", "x")
-        s = re.sub(r"x[-+*/]x", "x", s)
-    return s == "x"
+def _compiled(node: ast.expr, pv: Column) -> Column:
+    if isinstance(node, ast.BinOp):
+        return _OPERATORS[type(node.op)](_compiled(node.left, pv), _compiled(node.right, pv))
+    if isinstance(node, ast.UnaryOp):
+        value = _compiled(node.operand, pv)
+        return -value if isinstance(node.op, ast.USub) else value
+    return F.lit(float(node.value)) if isinstance(node, ast.Constant) else pv
 
 
 def evaluate(expression: Column, formulas: list[str], pv: str = "pv") -> Column:
     """Value of the row's formula with ``pv`` bound to column ``pv``.
 
-    ``formulas`` is the catalog's distinct formula list; each must pass
-    :func:`is_safe_formula` before it is compiled into one branch of a ``when``
-    chain, so the whole evaluation stays in generated code.
+    ``formulas`` is the catalog's distinct formula list; each becomes an
+    expression of its own, so the whole evaluation stays in generated code.
     """
-    result = F.lit(None).cast("double")
-    branches = None
+    branches = [F.lit(None).cast("double")]
     for text in formulas:
-        if not is_safe_formula(text):
-            raise ValueError(f"unsafe unit formula: {text!r}")
-        compiled = F.expr(re.sub(r"\bpv\b", f"`{pv}`", text)).cast("double")
-        branches = F.when(expression == F.lit(text), compiled) if branches is None else branches.when(expression == F.lit(text), compiled)
-    return result if branches is None else branches
+        tree = _parsed(text)
+        if tree is None:
+            raise ValueError(f"not a unit formula: {text!r}")
+        branches.append(F.when(expression == F.lit(text), _compiled(tree, F.col(pv).cast("double"))))
+    return F.coalesce(*branches)

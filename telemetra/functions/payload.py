@@ -16,6 +16,10 @@ Rules for the two members:
   that is no number (``1.2.3``, ``.``) is a bad number.  Anything else that is
   present and not null becomes the text ``message``: a string's exact
   characters, or the compact JSON of a negative number, boolean, object or array.
+  A number beyond the range of a double is the text ``Infinity`` or ``-Infinity``.
+
+With ``signed``, numbers below 0 (also as a string of ``-``, digits and dots) set
+``value`` too.  Their text stays in ``message``, which tells them apart.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ MESSAGE_MAX_LENGTH = 256
 EVENT_TIME_DIGITS = 14
 
 _DIGITS_AND_DOTS = r"\A[0-9.]+\z"
+_BELOW_ZERO = r"\A-[0-9.]+\z"
 _FOURTEEN_DIGITS = r"\A[0-9]{14}\z"
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 _NUMBER_START = "-0123456789"
@@ -87,7 +92,7 @@ def _digits_to_time(text: Column) -> Column:
     )
 
 
-def decode_payload(df: DataFrame, payload: str = "payload", arrival: str = "dt") -> DataFrame:
+def decode_payload(df: DataFrame, payload: str = "payload", arrival: str = "dt", signed: bool = False) -> DataFrame:
     """Add ``is_json, is_object, dtread, time_ok, value, number_ok, message, too_long``.
 
     The parse and the member extracts are produced by a one-row ``inline``, a
@@ -125,8 +130,13 @@ def decode_payload(df: DataFrame, payload: str = "payload", arrival: str = "dt")
     message = (
         F.when(v_absent | value.isNotNull() | ~number_ok, F.lit(None).cast("string"))
         .when(v_is_string, F.col("_v_str"))
+        # Shortest form: -100 and -1e-7, not -100.0 and -1.0E-7.
+        .when(v_is_number, F.lower(F.regexp_replace(v_json, r"\.0(?=E|\z)", "")))
         .otherwise(v_json)
     )
+    if signed:
+        below_zero = F.when(v_is_string & F.col("_v_str").rlike(_BELOW_ZERO), F.col("_v_str").try_cast("double"))
+        value = F.coalesce(value, v_number, below_zero)
 
     decoded = staged.select(
         *df.columns,

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from telemetra.functions import formula
 from telemetra.operators.joins import sized
 
-#: Catalog sizes above this are refused before formulas are compiled into code.
-MAX_DISTINCT_FORMULAS = 10_000
-
 
 class CatalogError(ValueError):
     """The catalog has a bad formula, a unit of a missing sensor, or a sensor without one default."""
@@ -60,12 +57,8 @@ def catalog_problems(sensors: DataFrame, units: DataFrame) -> dict[str, int]:
 
 
 def catalog_formulas(units: DataFrame) -> list[str]:
-    """Distinct formulas of the unit catalog (a small, fixed table)."""
-    distinct = units.filter(F.col("expression").isNotNull()).select("expression").distinct()
-    texts = [r.expression for r in distinct.limit(MAX_DISTINCT_FORMULAS + 1).collect()]
-    if len(texts) > MAX_DISTINCT_FORMULAS:
-        raise CatalogError("unit catalog has too many distinct formulas to compile")
-    return sorted(texts)
+    """Distinct formulas of the unit catalog, a hand-kept table that does not grow with the deliveries."""
+    return sorted(r.expression for r in units.filter(F.col("expression").isNotNull()).select("expression").distinct().collect())
 
 
 def catalog_precisions(units: DataFrame) -> list[int]:

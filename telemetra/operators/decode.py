@@ -114,9 +114,9 @@ def split_topic(messages: DataFrame) -> DataFrame:
     )
 
 
-def decorate(messages: DataFrame) -> DataFrame:
+def decorate(messages: DataFrame, signed: bool = False) -> DataFrame:
     """Deliveries with topic keys and every decoded payload column."""
-    return payload_fn.decode_payload(split_topic(messages))
+    return payload_fn.decode_payload(split_topic(messages), signed=signed)
 
 
 def outcome_column() -> F.Column:
@@ -197,7 +197,10 @@ def readings_from_decorated(decorated: DataFrame, registry: Registry, key_frame:
     return joined.select(*READING_COLUMNS)
 
 
-def decode_readings(messages: DataFrame, registry: Registry) -> DataFrame:
-    """Readings ``msg_id, dt, id_thingsensor, dtread, value, message`` of every ``ok`` delivery."""
+def decode_readings(messages: DataFrame, registry: Registry, signed: bool = False) -> DataFrame:
+    """Readings ``msg_id, dt, id_thingsensor, dtread, value, message`` of every ``ok`` delivery.
+
+    With ``signed``, readings below zero have their number in ``value`` beside their text in ``message``.
+    """
     keys = split_topic(messages).select("thing_uuid", "sensor_id")
-    return readings_from_decorated(decorate(messages), registry, key_frame=keys)
+    return readings_from_decorated(decorate(messages, signed), registry, key_frame=keys)

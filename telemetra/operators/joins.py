@@ -15,6 +15,9 @@ join for inner, left, semi and anti joins.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BooleanType, ByteType, IntegerType, ShortType, StringType, VariantType
@@ -71,14 +74,19 @@ def hot_keys(key_frame: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
     return key_frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows).select(*keys)
 
 
+def spread(df: DataFrame, buckets: int) -> Column:
+    """A bucket for each row from its own values, so a retried task deals its rows out as it did before."""
+    plain = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType)]
+    return F.pmod(F.xxhash64(*plain), F.lit(buckets))
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot: DataFrame, buckets: int) -> DataFrame:
     """Shuffle join with the rows of ``hot`` keys spread over ``buckets`` salt values."""
     flag = sized(hot.withColumn("_hot", F.lit(True)))
-    # A hash of the row's own values: a retried task deals its rows out as it did before.
-    plain = [F.col(f"`{f.name}`") for f in fact.schema.fields if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType)]
-    salt = F.pmod(F.xxhash64(*plain), F.lit(buckets))
+    # Keys with a NULL match nothing, so those rows may go to any task.
+    matchless = reduce(or_, [F.col(k).isNull() for k in keys])
     salted_fact = fact.join(flag, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))
+        "_salt", F.when(F.col("_hot") | matchless, spread(fact, buckets)).otherwise(F.lit(0))
     ).drop("_hot")
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dim.join(flag, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")

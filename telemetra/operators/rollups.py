@@ -115,3 +115,27 @@ def on_time_daily_means(readings: DataFrame, first_day: _dt.date | None = None,
     if end_day is not None:
         dated = dated.filter(F.col("read_date") < F.lit(end_day))
     return daily_means(dated)
+
+
+def signed_means(readings: DataFrame) -> DataFrame:
+    """Day, month and year means with and without numbers below zero.
+
+    ``readings`` are decoded with ``signed``.  Returns ``level, id_thingsensor,
+    year, month, day, value, unsigned_value``.
+    """
+    columns = ["value", "unsigned_value"]
+    means = [F.avg(c).alias(c) for c in columns]
+    numbers = with_read_date(readings).withColumn("unsigned_value", F.when(F.col("message").isNull(), F.col("value")))
+    daily = numbers.groupBy("id_thingsensor", "read_date").agg(*means)
+    daily = daily.select("id_thingsensor", F.year("read_date").alias("year"), F.month("read_date").alias("month"), F.dayofmonth("read_date").alias("day"), *columns)
+    monthly = daily.groupBy("id_thingsensor", "year", "month").agg(*means)
+    yearly = monthly.groupBy("id_thingsensor", "year").agg(*means)
+    # Sums of opposite signs leave rounding dust where the mean is 0.
+    clean = [F.when(F.abs(c) < 1e-9, 0.0).otherwise(F.col(c)).alias(c) for c in columns]
+    none = F.lit(None).cast("int")
+    levels = [("day", daily, "month", "day"), ("month", monthly, "month", none), ("year", yearly, none, none)]
+    out = [
+        df.select(F.lit(level).alias("level"), "id_thingsensor", "year", (F.col(m) if isinstance(m, str) else m).alias("month"), (F.col(d) if isinstance(d, str) else d).alias("day"), *clean)
+        for level, df, m, d in levels
+    ]
+    return out[0].unionByName(out[1]).unionByName(out[2])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import connections as conn
 from telemetra.operators import decode
+from telemetra.operators.joins import lookup_join
 from telemetra.plans.inputs import Tables
 from telemetra.plans.duckdb_sql import with_deliveries
 from telemetra.schemas import MESSAGE_COLUMNS, READING_COLUMNS
@@ -103,7 +104,7 @@ def payload_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_with_connections(store: HubStore) -> DataFrame:
     """Archived payloads with the ``qos, retained, topic`` of their connection."""
     keys = store.connections().select(F.col("id").alias("id_connection"), "qos", "retained", "topic")
-    return store.payloads.read().join(keys, "id_connection")
+    return lookup_join(store.payloads.read(), keys, "id_connection")
 
 
 def join_connection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from telemetra import schemas
 from telemetra.operators import catalog, decode, quality, registry, rollups
-from telemetra.operators.joins import sized
+from telemetra.operators.joins import lookup_join, sized
 from telemetra.plans.inputs import Tables
 from telemetra.plans.duckdb_sql import with_deliveries
-from telemetra.session import run_dir
+from telemetra.session import configure, run_dir
 from telemetra.sinks.store import CommittedTable
+from telemetra.sources.tables import read_load_file
 
 #: Tables the registry checks cover.
 CHECKED_TABLES = (
@@ -110,7 +111,7 @@ def join_thing(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     keyed = decode.split_topic(t.messages).select("msg_id", "thing_uuid")
     things = t.registry.thing_keys().drop("thing_since")
-    return keyed.join(sized(things), "thing_uuid").select("msg_id", "thing_uuid", "id_thing")
+    return lookup_join(keyed, things, "thing_uuid").select("msg_id", "thing_uuid", "id_thing")
 
 
 def join_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def join_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     keyed = decode.split_topic(t.messages).select("msg_id", "thing_uuid", "sensor_id")
     channel_map = t.registry.channel_map().drop("active_since")
-    return keyed.join(sized(channel_map), ["thing_uuid", "sensor_id"]).select(
+    return lookup_join(keyed, channel_map, ["thing_uuid", "sensor_id"]).select(
         "msg_id", "id_thing", "id_sensor", "id_thingsensor"
     )
 
@@ -165,8 +166,8 @@ def load_registry(spark: SparkSession, tables: dict[str, DataFrame], root: str)
 
 def registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-load the registry and catalog with defaults; quarantine rows that break a rule."""
-    t = Tables(spark, tables_dir)
-    tables = {n: registry.apply_defaults(t.read(n), n, schemas.TABLES[n]) for n in REGISTRY_TABLES}
+    configure(spark)
+    tables = {n: registry.apply_defaults(read_load_file(spark, tables_dir, n), n, schemas.TABLES[n]) for n in REGISTRY_TABLES}
     return load_registry(spark, tables, run_dir(spark, "registry_load"))
 
 

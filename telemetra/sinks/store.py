@@ -20,10 +20,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from telemetra import schemas
-from telemetra.operators.joins import sized
+from telemetra.operators.joins import sized, spread
 
 #: Rows per output file aimed for when a write is clustered by its partition columns.
 ROWS_PER_FILE_KEY = "telemetra.rowsPerFile"
@@ -34,16 +34,10 @@ COMMIT_LOG = StructType(
         StructField("commit", StringType(), False),
         StructField("batch", StringType(), True),
         StructField("at", TimestampType(), False),
-        # Commits a compaction replaces; one appended row makes the switch atomic.
-        StructField("supersedes", ArrayType(StringType()), True),
     ]
 )
 
 
-class CompactedBatch(RuntimeError):
-    """A write to a batch whose rows were already folded into a compaction."""
-
-
 class KeyConflict(RuntimeError):
     """A rollup write found keys that are already stored."""
 
@@ -73,49 +67,34 @@ class CommittedTable:
         log = self._log()
         if log is None:
             return None
-        gone = log.select(F.explode("supersedes").alias("commit"))
         if exclude_batch is not None:
             log = log.filter(F.col("batch").isNull() | (F.col("batch") != F.lit(exclude_batch)))
         latest = Window.partitionBy("batch").orderBy(F.col("at").desc(), F.col("commit").desc())
         ranked = log.withColumn("_rank", F.when(F.col("batch").isNull(), 1).otherwise(F.row_number().over(latest)))
-        # A batch's latest commit counts only until a compaction retires it.
-        return ranked.filter(F.col("_rank") == 1).select("commit").join(gone, "commit", "left_anti")
+        return ranked.filter(F.col("_rank") == 1).select("commit")
 
     # Writes -----------------------------------------------------------------
     def _clustered(self, df: DataFrame, expected_rows: int | None) -> DataFrame:
         """Rows grouped by partition value so each value is written by few tasks.
 
         Without this every task writes one file per partition value it holds.
-        A value is spread over ``ceil(rows / rowsPerFile)`` hash buckets, so a
-        busy date is still written by several tasks.
+        With a known row count a value is spread over ``ceil(rows / rowsPerFile)``
+        hash buckets; without one Spark measures the shuffled rows and splits
+        what is too large for a task.  Either way a busy date has several writers.
         """
         if not self.partition_by:
             return df
+        if expected_rows is None:
+            return df.hint("rebalance", *self.partition_by)
         per_file = int(self.spark.conf.get(ROWS_PER_FILE_KEY, str(DEFAULT_ROWS_PER_FILE)))
-        buckets = max(1, -(-(expected_rows or 0) // per_file))
+        buckets = max(1, -(-expected_rows // per_file))
         keys = [F.col(c) for c in self.partition_by]
         if buckets > 1:
-            # Spread by row position, so even identical copies of one row share the load.
-            keys.append(F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
+            keys.append(spread(df, buckets))
         return df.repartition(*keys)
 
-    def compacted_batches(self) -> DataFrame | None:
-        """Batches whose commits a compaction has replaced."""
-        log = self._log()
-        if log is None:
-            return None
-        gone = log.select(F.explode("supersedes").alias("commit"))
-        return log.join(gone, "commit", "left_semi").filter(F.col("batch").isNotNull()).select("batch").distinct()
-
     def write(self, df: DataFrame, batch: str | None = None, expected_rows: int | None = None) -> str:
         """Append ``df`` as one commit (replacing ``batch``'s earlier commit, if any)."""
-        if batch is not None:
-            compacted = self.compacted_batches()
-            if compacted is not None and compacted.filter(F.col("batch") == F.lit(batch)).limit(1).count() > 0:
-                raise CompactedBatch(f"{self.name}: batch {batch} was compacted and cannot be rewritten")
-        return self._commit(df, batch, expected_rows)
-
-    def _commit(self, df: DataFrame, batch: str | None, expected_rows: int | None, supersedes: list[str] | None = None) -> str:
         commit = uuid.uuid4().hex
         columns = [f.name for f in self.schema.fields]
         (
@@ -126,40 +105,11 @@ class CommittedTable:
             .parquet(self.data_path)
         )
         record = self.spark.createDataFrame(
-            [(commit, batch, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), supersedes)], COMMIT_LOG
+            [(commit, batch, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], COMMIT_LOG
         )
         record.coalesce(1).write.mode("append").parquet(self.log_path)
         return commit
 
-    def compact(
-        self, older_than: _dt.datetime, expected_rows: int | None = None, refold: bool = True
-    ) -> str | None:
-        """Fold the live rows of every commit made before ``older_than`` into one new commit.
-
-        Readers then list one folder instead of many.  The old files stay where
-        they are (nothing is deleted); one appended log row both adds the new
-        commit and retires the old ones, so readers see either all old commits
-        or the compacted one, never both.  Batches folded in cannot be rewritten
-        afterwards, so choose ``older_than`` past any batch a stream may replay.
-        With ``refold=False`` earlier compaction commits are left as they are, so
-        a regular pass merges only the small commits made since the last one.
-        Returns the new commit id, or None when there was nothing to fold.
-        """
-        live = self.live_commits()
-        log = self._log()
-        if live is None or log is None:
-            return None
-        old = log.join(live, "commit", "left_semi").filter(F.col("at") < F.lit(older_than))
-        if not refold:
-            old = old.filter(~F.coalesce(F.col("batch").startswith("compaction-"), F.lit(False)))
-        old = old.select("commit")
-        retired = [r.commit for r in old.collect()]
-        if len(retired) < 2:
-            return None
-        full = StructType(self.schema.fields + [StructField("commit", StringType(), True)])
-        rows = self.spark.read.schema(full).parquet(self.data_path).filter(F.col("commit").isin(retired))
-        return self._commit(rows.drop("commit"), f"compaction-{uuid.uuid4().hex[:12]}", expected_rows, retired)
-
     # Reads ------------------------------------------------------------------
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
@@ -196,16 +146,13 @@ class HubStore:
         self.rejects = CommittedTable(
             spark, self.root, "rejects", StructType(schemas.REJECTS.fields + [StructField("arrival_date", schemas.DateType())])
         )
+        self.misfits = CommittedTable(spark, self.root, "misfits", schemas.MESSAGES)
         self.daily = CommittedTable(spark, self.root, "daily", schemas.DAILY, ("year", "month"))
         self.monthly = CommittedTable(spark, self.root, "monthly", schemas.MONTHLY, ("year",))
         self.yearly = CommittedTable(spark, self.root, "yearly", schemas.YEARLY)
         self.job_log = CommittedTable(spark, self.root, "job_log", schemas.JOB_LOG)
         self.purges = CommittedTable(spark, self.root, "purges", schemas.PURGES)
 
-    def ingest_tables(self) -> list[CommittedTable]:
-        """The tables every ingest batch writes."""
-        return [self.new_connections, self.payloads, self.readings_table, self.rejects]
-
     # Connections ------------------------------------------------------------
     def connections(self, exclude_batch: str | None = None) -> DataFrame:
         stored = self.new_connections.read(exclude_batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from telemetra import schemas
 
@@ -43,5 +44,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, verify: bool = T
     return spark.read.schema(expected).parquet(path)
 
 
+def read_load_file(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A load file of table ``name``: it may omit any column but ``id``, and those it has must fit the schema."""
+    path = table_path(tables_dir, name)
+    found = spark.read.parquet(path)
+    given = StructType([f for f in schemas.TABLES[name].fields if f.name == "id" or f.name in found.columns])
+    check_schema(found.schema, given, path)
+    return found.select(*given.names)
+
+
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]

@@ -64,6 +64,12 @@ def test_planted_violations(spark):
         ("(pv - 273.15) * 9 / 5 + 32", True),
         ("(pv / 1024) / 1024", True),
         ("pv * -1", True),
+        ("pv--1", True),
+        ("(" * 60 + "pv" + ")" * 60, True),
+        ("pv ** 2", False),
+        ("pv // 2", False),
+        ("1.2.3 * pv", False),
+        ("2pv", False),
         (".5 * pv", True),
         ("pv +", False),
         ("(pv", False),
@@ -80,6 +86,54 @@ def test_formula_check(spark, text, ok):
     assert formula.is_safe_formula(text) is ok
 
 
+@pytest.mark.parametrize(
+    "text, pv, expected",
+    [
+        ("pv--1", 20.0, 21.0),
+        ("1/3.0*pv", 20.0, 1 / 3.0 * 20.0),
+        ("pv/(60*60*24*365*100)", 1.0, 1.0 / (60 * 60 * 24 * 365 * 100)),
+        ("100/pv", 0.0, None),
+        ("-(pv - 2) * 007", 1.0, 7.0),
+    ],
+)
+def test_formulas_are_ordinary_arithmetic(spark, text, pv, expected):
+    row = spark.createDataFrame([(text, pv)], "e string, pv double")
+    assert row.select(formula.evaluate(F.col("e"), ["pv", text])).first()[0] == expected
+
+
+def _catalog_folder(spark, folder, units):
+    spark.createDataFrame([(1, T, "temperature")], schemas.SENSORS).write.parquet(f"{folder}/sensors.parquet")
+    spark.createDataFrame(units, schemas.SENSOR_UNITS).write.parquet(f"{folder}/sensor_units.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "problem, unit",
+    [
+        ("bad_formula", (2, T, 1, "odd", "o", 1, False, "pv +")),
+        ("missing_sensor", (2, T, 9, "odd", "o", 1, False, "pv")),
+        ("default_count", (2, T, 1, "odd", "o", 1, True, "pv")),
+    ],
+)
+def test_a_faulty_catalog_is_refused(spark, tmp_path, problem, unit):
+    from telemetra.plans.registry import catalog_load
+
+    folder = _catalog_folder(spark, tmp_path, [(1, T, 1, "celsius", "C", 1, True, "pv"), unit])
+    with pytest.raises(catalog.CatalogError, match=f"'{problem}': 1"):
+        catalog_load(spark, folder)
+
+
+def test_load_file_may_omit_columns(spark, tmp_path):
+    from telemetra.sources.tables import SchemaMismatch, read_load_file
+
+    things(spark).drop("isrelay", "dt").write.parquet(f"{tmp_path}/things.parquet")
+    filled = registry.apply_defaults(read_load_file(spark, str(tmp_path), "things"), "things", schemas.THINGS)
+    assert {r.isrelay for r in filled.collect()} == {False} and filled.filter("dt IS NULL").count() == 0
+    channels(spark).withColumn("id_thing", F.col("id_thing").cast("string")).write.parquet(f"{tmp_path}/channels.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_load_file(spark, str(tmp_path), "channels")
+
+
 def test_convert_units_and_defaults(spark):
     sensors = spark.createDataFrame([(1, T, "temperature"), (2, T, "door")], schemas.SENSORS)
     units = spark.createDataFrame(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from telemetra import schemas
 from telemetra.operators import decode
 from telemetra.plans.ingest import ingest_batch, replay
-from telemetra.sinks.store import HubStore
+from telemetra.sinks.store import HubStore, KeyConflict
 from telemetra.sources.messages import stream_messages
 from telemetra.streaming import jobs
 from tests.builders import U, UPPER, X, channels, things
@@ -258,25 +258,6 @@ def test_stream_rereads_registry_each_micro_batch(spark, scratch):
     assert store.rejects.read().filter("outcome = 'unknown_thing'").count() == 2
 
 
-def test_compaction_keeps_rows_and_refuses_rewrites(spark, scratch):
-    from telemetra.sinks.store import CompactedBatch
-
-    store = HubStore(spark, scratch)
-    table = store.readings_table
-    for b in range(4):
-        rows = [(b * 10 + i, D(2024, 1, 1 + b), 4, D(2024, 1, 1 + b), float(i), None) for i in range(3)]
-        table.write(spark.createDataFrame(rows, schemas.READINGS).withColumn("read_date", F.to_date("dtread")), f"b{b}")
-    table.write(spark.createDataFrame([(0, D(2024, 1, 1), 4, D(2024, 1, 1), 9.0, None)], schemas.READINGS).withColumn("read_date", F.to_date("dtread")), "b0")
-    before = _sorted(table.read(), ["msg_id", "value"])
-    assert table.compact(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(seconds=1)) is not None
-    assert table.live_commits().count() == 1
-    assert _sorted(table.read(), ["msg_id", "value"]) == before
-    with pytest.raises(CompactedBatch):
-        table.write(spark.createDataFrame([], schemas.READINGS).withColumn("read_date", F.to_date("dtread")), "b1")
-    table.write(spark.createDataFrame([(99, D(2024, 1, 9), 4, D(2024, 1, 9), 1.0, None)], schemas.READINGS).withColumn("read_date", F.to_date("dtread")), "b9")
-    assert table.read().count() == len(before) + 1
-
-
 def test_live_registry_stream_equals_live_batch(spark, scratch):
     messages = _deliveries(spark)
     # Thing 2 and its channels are registered on 5 January, mid-way through the deliveries.
@@ -302,22 +283,28 @@ def test_live_registry_stream_equals_live_batch(spark, scratch):
     assert store.rejects.read().filter("outcome = 'unknown_thing'").count() > 0
 
 
-def test_stream_with_compaction_equals_batch(spark, scratch):
-    messages = _deliveries(spark)
-    registry = _registry(spark)
-    batch_store = HubStore(spark, f"{scratch}/batch", base_connections=_base_connections(spark))
-    ingest_batch(batch_store, messages, registry, "b1")
-    landing = f"{scratch}/landing/"
-    _land(messages, landing, 5)
-    store = HubStore(spark, f"{scratch}/stream", base_connections=_base_connections(spark))
-    q = jobs.start_ingest(
-        stream_messages(spark, landing, max_files_per_trigger=1), store, lambda: registry, f"{scratch}/ck", "s", compact_every=2
+def test_one_day_of_a_rollup_has_several_writers(spark, scratch):
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.col("id").alias("id_thingsensor"), F.lit(2024).alias("year"), F.lit(1).alias("month"), F.lit(1).alias("day"), F.rand(1).alias("value"), F.lit(D(2024, 1, 2)).alias("dt")
     )
-    q.awaitTermination()
-    cols = ["msg_id", "id_thingsensor", "dtread", "value", "message", "read_date"]
-    assert _sorted(store.readings(), cols) == _sorted(batch_store.readings(), cols)
-    assert store.payloads.read().count() == batch_store.payloads.read().count()
-    key = ["qos", "retained", "topic", "id", "dt"]
-    assert _sorted(store.connections(), key) == _sorted(batch_store.connections(), key)
-    # Five micro-batches, folded before the third and the fifth: fewer live commits than batches.
-    assert store.readings_table.live_commits().count() < 5
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        store = HubStore(spark, scratch)
+        store.store_rollup(store.daily, rows, ["id_thingsensor", "year", "month", "day"])
+        with pytest.raises(KeyConflict):
+            store.store_rollup(store.daily, rows.limit(1), ["id_thingsensor", "year", "month", "day"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert store.daily.read().select(F.input_file_name()).distinct().count() > 1
+    assert store.daily.read().count() == 60_000
+
+
+def test_streamed_file_without_a_column_is_reported(spark, scratch):
+    landing = f"{scratch}/landing"
+    whole = _deliveries(spark)
+    whole.coalesce(1).write.mode("append").parquet(landing)
+    whole.drop("qos").coalesce(1).write.mode("append").parquet(landing)
+    store = HubStore(spark, f"{scratch}/store")
+    jobs.start_ingest(stream_messages(spark, landing + "/"), store, lambda: _registry(spark), f"{scratch}/ck", "s").awaitTermination()
+    assert store.misfits.read().count() == whole.count()
+    assert store.payloads.read().count() + store.rejects.read().count() == whole.count()
