@@ -295,7 +295,7 @@ def test_one_day_of_a_rollup_has_several_writers(spark, scratch):
             store.store_rollup(store.daily, rows.limit(1), ["id_thingsensor", "year", "month", "day"])
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    assert store.daily.read().select(F.input_file_name()).distinct().count() > 1
+    assert len(spark.read.parquet(store.daily.data_path).inputFiles()) > 1
     assert store.daily.read().count() == 60_000
 
 
