@@ -10,7 +10,6 @@ import ast
 import operator
 import re
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,14 +39,9 @@ def is_safe_formula(text: str) -> bool:
     return _parsed(text) is not None
 
 
-def formula_ok(expression: Column) -> Column:
-    """True when ``expression`` is NULL or a well-formed arithmetic formula over ``pv``."""
-
-    @F.pandas_udf("boolean")
-    def well_formed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: text is None or is_safe_formula(text)).astype(bool)
-
-    return well_formed(expression)
+def formula_ok(expression: Column, formulas: list[str]) -> Column:
+    """True when ``expression``, one of the catalog's distinct ``formulas``, is NULL or well formed."""
+    return expression.isNull() | expression.isin([text for text in formulas if is_safe_formula(text)])
 
 
 def _compiled(node: ast.expr, pv: Column) -> Column:

@@ -25,7 +25,7 @@ def catalog_rows(sensors: DataFrame, units: DataFrame) -> DataFrame:
         "precision",
         "isdefault",
         "expression",
-        formula.formula_ok(F.col("expression")).alias("formula_ok"),
+        formula.formula_ok(F.col("expression"), catalog_formulas(units)).alias("formula_ok"),
     )
 
 

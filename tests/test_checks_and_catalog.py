@@ -81,7 +81,7 @@ def test_planted_violations(spark):
     ],
 )
 def test_formula_check(spark, text, ok):
-    got = spark.createDataFrame([(text,)], "e string").select(formula.formula_ok(F.col("e"))).first()[0]
+    got = spark.createDataFrame([(text,)], "e string").select(formula.formula_ok(F.col("e"), [text])).first()[0]
     assert got is ok
     assert formula.is_safe_formula(text) is ok
 
