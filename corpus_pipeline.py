@@ -42,7 +42,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     classes = stored(near_duplicates.group_near_duplicates(docs), "classes")
     first = F.min(F.struct(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("_id"), F.col("v1").alias("_v1"), F.col("v2").alias("_v2")))
     rows = classes.withColumn("own", F.col("id").eqNullSafe(F.col("class_id")))
-    kept = rows.filter("own").groupBy("class_id").agg(first.alias("k")).select("k.*")
+    kept = rows.filter("own").groupBy("label").agg(first.alias("k")).select("k.*")
     spare = classes.select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("_id"), F.col("v1").alias("_v1"), F.col("v2").alias("_v2"))
     counted = spare.groupBy("_id", "_v1", "_v2").agg(F.count(F.lit(1)).alias("rows")).join(kept.withColumn("kept", F.lit(True)), ["_id", "_v1", "_v2"], "left")
     counted = stored(counted, "choice")

@@ -183,10 +183,11 @@ def text_key(text_col: str = "text") -> list[Column]:
 
 
 def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, v1, v2, class_id, class_rows`` for every row of ``df``.
+    """``id, v1, v2, label, class_id, class_rows`` for every row of ``df``.
 
-    ``class_id`` is the smallest id of the row's class, ``class_rows`` the number
-    of rows in it, and ``v1, v2`` are the row's :func:`text_key`.
+    ``label`` tells classes apart.  ``class_id`` is the smallest id of the row's
+    class, which other classes may share or lack; ``class_rows`` is the number of
+    rows in the class, and ``v1, v2`` are the row's :func:`text_key`.
     """
     v1, v2 = text_key(text_col)
     rows = df.select(F.col(id_col).alias("id"), v1.alias("v1"), v2.alias("v2"), F.col(text_col).alias("text"))
@@ -205,5 +206,5 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     labels = components(linked(buckets, sets))
     classes = stored(nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "classes")
     named = classes.groupBy("label").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_rows"))
-    named = classes.join(named, "label").select("v1", "v2", "class_id", "class_rows")
+    named = classes.join(named, "label").select("v1", "v2", "label", "class_id", "class_rows")
     return lookup_join(signed.select("id", "v1", "v2"), named, ["v1", "v2"], fits=False)

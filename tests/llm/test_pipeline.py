@@ -1,3 +1,5 @@
+from tests.llm.conftest import SCHEMA, prose
+
 import corpus_pipeline
 from telemetra.llm.common import stored
 
@@ -11,3 +13,13 @@ def test_stages_keep_columns_and_rows_of_clean_documents(spark, data_root, token
         assert 0.5 * texts < docs.count() <= texts
     packed = corpus_pipeline.pack(spark, docs, None)
     assert packed.filter("start = 0").count() == docs.count()
+
+
+def test_different_texts_without_an_id_or_with_the_same_id_all_stay(spark):
+    texts = [" ".join(prose(i, 50)) for i in range(8)]
+    ids = [None, None, None, 7, 7, 8, None, 9]
+    rows = [(i, t, None, None, None, None) for i, t in zip(ids, texts, strict=True)]
+    copies = [(None, texts[0], None, None, None, None), (3, texts[1], None, None, None, None), (7, texts[3], None, None, None, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows + copies, SCHEMA), None).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    assert {r["text"]: r["doc_id"] for r in kept}[texts[1]] == 3
