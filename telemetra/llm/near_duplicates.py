@@ -4,9 +4,10 @@ Two texts are near duplicates when the Jaccard similarity of their five-word
 shingles is ``SIMILARITY`` or more; classes are the connected groups.
 
 1. Equal texts are one node from the start, however many copies there are.
-2. ProbMinHash signs each text: every shingle sends exponential arrivals, at a
-   rate that grows with its count, to the registers, and a register keeps its
-   earliest shingle.  Arrivals later than the last register's are never drawn.
+2. ProbMinHash signs each text: every shingle sends exponential arrivals to the
+   registers, and a register keeps its earliest shingle.  Arrivals later than the
+   last register's are never drawn.  All shingles weigh the same, however often
+   they repeat, so registers agree with the chance of the similarity in step 4.
 3. Texts that agree in a band of registers share a bucket.  A bucket's members
    are compared with its leader, not with each other.  The leader is the member
    whose buckets are fullest, which in a group of edited copies is the text
@@ -44,10 +45,9 @@ BAND_ROWS = 5
 REGISTERS = BANDS * BAND_ROWS
 
 
-def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int) -> np.ndarray:
-    """ProbMinHash registers of ``texts`` weighted shingle sets (0 in every register of an empty set)."""
-    weight = 1 + np.log(count)
-    total = np.bincount(text, weights=weight, minlength=texts)
+def signatures(text: np.ndarray, shingle: np.ndarray, texts: int) -> np.ndarray:
+    """ProbMinHash registers of ``texts`` shingle sets (0 in every register of an empty set)."""
+    total = np.bincount(text, minlength=texts)
     registers = np.full(texts * REGISTERS, np.iinfo(np.uint64).max, dtype=np.uint64)
     pending = total > 0
     # By this time, all registers of a text have had an arrival with a chance of 98%; the rest take another turn.
@@ -58,7 +58,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
         while len(at):
             turn += 1
             drawn = mixed(shingle[at] + np.uint64(turn << HASH_BITS))
-            clock += -np.log(((drawn >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / weight[at]
+            clock += -np.log(((drawn >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
             early = clock <= until[text[at]]
             at, clock, drawn = at[early], clock[early], drawn[early]
             place = text[at] * REGISTERS + (mixed(drawn) % np.uint64(REGISTERS)).astype(np.int64)
@@ -86,8 +86,8 @@ def _listed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in portions(whole):
-            text, shingle, count = shingle_sets(batch["text"])
-            keys = band_keys(signatures(text, shingle, count, len(batch)))
+            text, shingle, _ = shingle_sets(batch["text"])
+            keys = band_keys(signatures(text, shingle, len(batch)))
             sizes = np.bincount(text, minlength=len(batch))
             short = (mixed(shingle) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(

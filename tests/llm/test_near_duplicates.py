@@ -1,9 +1,11 @@
 import itertools
 import random
 
+import pyarrow as pa
 from tests.llm.conftest import SCHEMA, prose
 
-from telemetra.llm.near_duplicates import SIMILARITY, components, group_near_duplicates
+from telemetra.llm.near_duplicates import SIMILARITY, band_keys, components, group_near_duplicates, signatures
+from telemetra.llm.shingles import shingle_sets
 
 
 def shingles(text):
@@ -49,3 +51,16 @@ def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "node long, leader long")
     labels = {r["node"]: r["label"] for r in components(links).collect()}
     assert labels == {i: 0 for i in range(1, 41)} | {101: 100}
+
+
+def test_similar_texts_share_a_bucket_however_often_a_passage_repeats():
+    texts = []
+    for i in range(100):
+        words, passage = prose(i, 404), prose(1000 + i, 86)
+        texts += [" ".join(words), " ".join(words + passage * 200)]
+    text, shingle, _ = shingle_sets(pa.array(texts))
+    keys = band_keys(signatures(text, shingle, len(texts)))
+    for a, b in zip(range(0, 200, 2), range(1, 200, 2), strict=True):
+        one, other = set(shingle[text == a]), set(shingle[text == b])
+        assert len(one & other) >= SIMILARITY * len(one | other)
+        assert (keys[a] == keys[b]).any()
