@@ -13,8 +13,12 @@ shingles is ``SIMILARITY`` or more; classes are the connected groups.
    whose buckets are fullest, which in a group of edited copies is the text
    they were made from.  Members unlike the leader go on with more leaders
    (twice as many each time) until none is left.
-4. Each comparison takes the whole shingle sets.  Links are joined into classes
+4. Each comparison takes the whole shingle sets.  It is left out only where the
+   shingles that no other text has already rule the similarity out.  Links are joined into classes
    with alternating star contraction.
+5. A text that left a bucket with one leader may still link others to it.  So in
+   every bucket that holds more than one class, all members of different classes
+   are compared, and the classes that they link become one.
 
 Every step is a join or a partial aggregation over stored tables, so a group
 holding a third of all rows spreads over tasks, and a lost executor costs a
@@ -42,6 +46,8 @@ SIMILARITY = 0.8
 #: A pair at the least similarity shares a bucket with a chance of 1 - (1 - 0.8^5)^24, or 99.99%.
 BANDS = 24
 BAND_ROWS = 5
+#: Members of a bucket that one task compares with as many others.
+BLOCK = 1000
 REGISTERS = BANDS * BAND_ROWS
 
 
@@ -107,7 +113,7 @@ def portions(batch: pa.RecordBatch, text_bytes: int = 4_000_000) -> Iterator[pa.
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (node, leader, near in size) with ``alike``: whether the shingle sets reach the similarity."""
+    """``pairs`` (node, leader, near) with ``alike``: whether the shingle sets reach the similarity."""
     close = pairs.filter("near").select("node", "leader")
     named = sized(close.select(F.explode(F.array("node", "leader")).alias("node")).distinct())
     needed = sets.join(named, "node", "left_semi")
@@ -117,16 +123,34 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return led.join(needed, "node").select("node", "leader", alike.alias("alike"))
 
 
+def with_shared(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """``buckets`` with ``shared``: how many shingles of a node other nodes have too.
+
+    Nodes with too few of them resemble no other and are left out.
+    """
+    nodes = sized(buckets.select("node").distinct())
+    spread = sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    alone = spread.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).filter("n = 1")
+    own = stored(alone.groupBy("node").agg(F.count(F.lit(1)).alias("own")), "own")
+    found = lookup_join(buckets, own, ["node"], "left").withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
+    return found.drop("own").filter(F.col("shared") >= SIMILARITY * F.col("size"))
+
+
+def may_be_similar() -> Column:
+    """Whether two nodes (``size``, ``shared`` and ``_size``, ``_shared``) could reach the similarity."""
+    most = F.least("shared", "_shared")
+    return most >= SIMILARITY * (F.col("size") + F.col("_size") - most)
+
+
 def linked(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between nodes that share a bucket of ``buckets`` (bucket, node, size, fullness)."""
+    """Links between nodes that share a bucket of ``buckets`` (bucket, node, size, shared, fullness)."""
     links, leaders = None, 1
     while True:
         best = [F.desc("fullness"), F.xxhash64("node"), F.col("node")]
         ranked = buckets.withColumn("_rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*best)))
-        heads = ranked.filter(F.col("_rank") <= leaders).select("bucket", F.col("node").alias("leader"), F.col("size").alias("_size"))
-        near = F.least("size", "_size") >= SIMILARITY * F.greatest("size", "_size")
+        heads = ranked.filter(F.col("_rank") <= leaders).select("bucket", F.col("node").alias("leader"), F.col("size").alias("_size"), F.col("shared").alias("_shared"))
         met = lookup_join(buckets, heads, ["bucket"], fits=False).filter("node <> leader")
-        met = stored(met.select("bucket", "node", "leader", "size", "fullness", near.alias("near")), "met")
+        met = stored(met.select("bucket", "node", "leader", "size", "shared", "fullness", may_be_similar().alias("near")), "met")
         judged = stored(_similar(met.select("node", "leader", "near").distinct(), sets), "judged")
         found = judged.filter("alike").select("node", "leader")
         links = found if links is None else links.union(found)
@@ -134,7 +158,7 @@ def linked(buckets: DataFrame, sets: DataFrame) -> DataFrame:
         heads = heads.select("bucket", F.col("leader").alias("node"))
         rest = (
             met.join(judged, ["node", "leader"], "left")
-            .groupBy("bucket", "node", "size", "fullness")
+            .groupBy("bucket", "node", "size", "shared", "fullness")
             .agg(F.max(F.coalesce("alike", F.lit(False))).alias("done"))
             .filter("NOT done")
             .join(heads, ["bucket", "node"], "left_anti")
@@ -147,6 +171,34 @@ def linked(buckets: DataFrame, sets: DataFrame) -> DataFrame:
         leaders *= 2
 
 
+def links_across(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between nodes of different classes (``node, label``) that share a bucket.
+
+    The members outside a bucket's largest class, its guests, meet all others.
+    """
+    members = lookup_join(buckets.select("bucket", "node", "size", "shared"), labels, ["node"], "left", fits=False)
+    members = stored(members.withColumn("label", F.coalesce("label", "node")), "members")
+    sizes = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    several = sizes.groupBy("bucket").agg(F.sum("n").alias("all"), F.max(F.struct("n", "label")).alias("home")).filter("all > home.n")
+    blocks = [F.ceil(F.col(n) / BLOCK).cast("int").alias(b) for n, b in (("all", "rows"), ("guests", "columns"))]
+    several = several.withColumn("guests", F.expr("all - home.n")).select("bucket", F.col("home.label").alias("home"), *blocks)
+    met = stored(lookup_join(members, several, ["bucket"], fits=False), "mixed")
+
+    def numbered(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    hosts = met.withColumn("row", numbered("rows")).withColumn("column", every("columns"))
+    guests = met.filter("label <> home").withColumn("column", numbered("columns")).withColumn("row", every("rows"))
+    guests = guests.select("bucket", "row", "column", F.col("node").alias("leader"), F.col("label").alias("_label"), F.col("size").alias("_size"), F.col("shared").alias("_shared"))
+    once = (F.col("label") == F.col("home")) | (F.col("node") < F.col("leader"))
+    pairs = hosts.join(guests, ["bucket", "row", "column"]).filter((F.col("label") != F.col("_label")) & may_be_similar() & once)
+    pairs = stored(pairs.select("node", "leader", F.lit(True).alias("near")).distinct(), "pairs")
+    return _similar(pairs, sets).filter("alike").select("node", "leader")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, label`` for every linked node; the label is the smallest node of its connected group.
 
@@ -177,6 +229,14 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 
+def joined_classes(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, label`` for every node that resembles another one in a bucket (bucket, node, size, fullness)."""
+    buckets = stored(with_shared(buckets, sets), "buckets")
+    links = linked(buckets, sets)
+    across = stored(links_across(buckets, components(links), sets), "across")
+    return components(links.union(across))
+
+
 def text_key(text_col: str = "text") -> list[Column]:
     """Two 64-bit hashes that together tell texts apart."""
     return [F.xxhash64(text_or_empty(text_col)), F.xxhash64(text_or_empty(text_col), F.lit(1))]
@@ -201,9 +261,8 @@ def group_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     full = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     buckets = stored(lookup_join(banded, full, ["bucket"], fits=False), "buckets")
     central = buckets.groupBy("node").agg(F.sum("members").alias("fullness"))
-    buckets = stored(buckets.drop("members").join(central, "node"), "buckets")
     sets = signed.select(F.col("row").alias("node"), "shingles")
-    labels = components(linked(buckets, sets))
+    labels = joined_classes(buckets.drop("members").join(central, "node"), sets)
     classes = stored(nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "classes")
     named = classes.groupBy("label").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_rows"))
     named = classes.join(named, "label").select("v1", "v2", "label", "class_id", "class_rows")

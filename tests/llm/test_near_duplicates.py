@@ -4,7 +4,7 @@ import random
 import pyarrow as pa
 from tests.llm.conftest import SCHEMA, prose
 
-from telemetra.llm.near_duplicates import SIMILARITY, band_keys, components, group_near_duplicates, signatures
+from telemetra.llm.near_duplicates import SIMILARITY, band_keys, components, group_near_duplicates, joined_classes, signatures
 from telemetra.llm.shingles import shingle_sets
 
 
@@ -64,3 +64,11 @@ def test_similar_texts_share_a_bucket_however_often_a_passage_repeats():
         one, other = set(shingle[text == a]), set(shingle[text == b])
         assert len(one & other) >= SIMILARITY * len(one | other)
         assert (keys[a] == keys[b]).any()
+
+
+def test_texts_are_linked_by_one_that_left_with_another_leader(spark):
+    # 1 resembles 0 and 2, but 0 and 2 are too far apart; 3 only shares the bucket.
+    sizes = {0: range(100), 1: range(88), 2: range(78), 3: range(50, 150)}
+    sets = spark.createDataFrame([(n, list(s)) for n, s in sizes.items()], "node long, shingles array<int>")
+    buckets = spark.createDataFrame([(7, n, len(s), 10 - n) for n, s in sizes.items()], "bucket long, node long, size long, fullness long")
+    assert {r["node"]: r["label"] for r in joined_classes(buckets, sets).collect()} == {1: 0, 2: 0}
