@@ -8,8 +8,8 @@ parts of the site's template.  Elements that name their own role (``nav``,
 change from page to page.
 
 Inside the page's article only containers can be template.  Its paragraphs,
-headings and lists stay, since different articles may share a passage, and
-copies of one article may fill a host.
+headings and lists stay, since different articles may share a passage.  Copies of
+one article may fill a host, so a container in them counts once for all of them.
 
 Only hashes are shuffled, never page texts.  Recurring subtrees are few: a page
 has a bounded number of containers, and each template needs ``SHARE`` of a
@@ -142,12 +142,27 @@ def _has_article(root: Element) -> bool:
     return False
 
 
-def containers(root: Element) -> list[tuple[Element, int]]:
-    """Elements that may be template, outermost first, with the hashes of their subtrees.
+def article_hash(root: Element) -> int:
+    """A hash of the article's text without named asides, which copies of an article share."""
+    content, whole = xxhash.xxh3_64(), not _has_article(root)
+    waiting: list[tuple[Element | str, bool]] = [(root, False)]
+    while waiting:
+        part, inside = waiting.pop()
+        if isinstance(part, str):
+            if inside or whole:
+                content.update("".join(part.split()))
+        elif not named_aside(part, inside):
+            inside = inside or part.tag in ("article", "main")
+            waiting += [(p, inside) for p in reversed(part.parts)]
+    return int.from_bytes(content.digest(), "big", signed=True)
+
+
+def containers(root: Element) -> list[tuple[Element, int, bool]]:
+    """Elements that may be template, the hashes of their subtrees, and whether they lie in the article.
 
     Without an ``article`` or ``main`` element the whole page counts as article.
     """
-    found: list[tuple[Element, int]] = []
+    found: list[tuple[Element, int, bool]] = []
     ending: dict[int, tuple[bytes, int]] = {}
     waiting: list[tuple[Element, bool, bool]] = [(root, not _has_article(root), False)]
     while waiting:
@@ -172,14 +187,14 @@ def containers(root: Element) -> list[tuple[Element, int]]:
         ending[id(element)] = content.digest(), letters
         main = element.tag in ("#page", "html", "body", "article", "main")
         if letters and element.tag in BLOCKS | DROPPED and not main and not (inside and element.tag in PROSE):
-            found.append((element, int.from_bytes(content.digest(), "big", signed=True)))
+            found.append((element, int.from_bytes(content.digest(), "big", signed=True), inside))
     return found
 
 
 def main_text(html: str, template: set[int]) -> str:
     """Text of a page without named asides and without subtrees whose hash is in ``template``."""
     root = parse(html)
-    gone = {id(e) for e, key in containers(root) if key in template} if template else set()
+    gone = {id(e) for e, key, _ in containers(root) if key in template} if template else set()
     blocks: list[str] = []
     line: list[str] = []
 
@@ -220,18 +235,30 @@ def site_templates(df: DataFrame, url_col: str = "url", html_col: str = "html")
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in portions(whole):
-                rows, keys = [], []
+                rows, keys, articles = [], [], []
                 for row, html in enumerate(batch["text"].to_pylist()):
-                    own = {key for _, key in containers(parse(html or ""))}
+                    root = parse(html or "")
+                    article, own = article_hash(root), {}
+                    for _, key, inside in containers(root):
+                        own[key] = inside and own.get(key, True)
                     rows += [row] * (len(own) + 1)
                     keys += [None, *own]
-                yield pa.RecordBatch.from_arrays([batch["host"].take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64())], ["host", "subtree"])
+                    articles += [article, *(article if inside else None for inside in own.values())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["host"].take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64()), pa.array(articles, pa.int64())],
+                    ["host", "subtree", "article"],
+                )
 
     pages = df.select(_host(url_col).alias("host"), F.col(html_col).alias("text"))
-    # The row without a subtree counts the host's pages.
-    counted = stored(pages.mapInArrow(hashed, "host string, subtree long").groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).filter(f"subtree IS NULL OR pages >= {LEAST_PAGES}"), "subtrees")
-    totals = counted.filter("subtree IS NULL").select("host", F.col("pages").alias("all"))
-    common = counted.filter("subtree IS NOT NULL").join(totals, "host").filter(F.col("pages") >= SHARE * F.col("all"))
+    # Subtrees beside the article count by page, those within it by different article.
+    placed = pages.mapInArrow(hashed, "host string, subtree long, article long").groupBy("host", "subtree", "article").agg(F.count(F.lit(1)).alias("pages"))
+    beside = F.when(F.col("article").isNull(), F.col("pages")).otherwise(0)
+    counted = placed.groupBy("host", "subtree").agg(F.sum("pages").alias("pages"), F.sum(beside).alias("beside"), F.count("article").alias("articles"))
+    counted = stored(counted.filter(f"subtree IS NULL OR beside + articles >= {LEAST_PAGES}"), "subtrees")
+    # The row without a subtree counts all pages and articles of the host.
+    totals = counted.filter("subtree IS NULL").select("host", F.col("pages").alias("all_pages"), F.col("articles").alias("all_articles"))
+    share = F.col("beside") / F.col("all_pages") + F.col("articles") / F.col("all_articles")
+    common = counted.filter("subtree IS NOT NULL").join(totals, "host").filter(share >= SHARE)
     return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
