@@ -30,7 +30,7 @@ from telemetra.llm.common import bounded_sample, released, text_or_empty
 
 #: Labelled documents sampled for each language, and characters taken from each
 #: (a piece that starts at a place set by the document's hash).
-SAMPLE_DOCUMENTS = 200
+SAMPLE_DOCUMENTS = 400
 SAMPLE_PIECE = 250
 #: Longest text behind one automaton.
 SAMPLE_CHARS = SAMPLE_DOCUMENTS * SAMPLE_PIECE
@@ -52,7 +52,7 @@ class LanguageModel:
         self.languages = sorted(samples)
         letters = Counter(ch for text in samples.values() for ch in text.lower() if ch.isalpha())
         self.codes = {ch: i + 2 for i, (ch, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:ALPHABET])}
-        self.width = ALPHABET + 2
+        self.width = len(self.codes) + 2
         self.tables = [_transitions(self.encode(samples[name]), self.width) for name in self.languages]
         self._chars: np.ndarray | None = None
 
