@@ -14,8 +14,8 @@ shingles is ``SIMILARITY`` or more; classes are the connected groups.
    they were made from.  Members unlike the leader go on with more leaders
    (twice as many each time) until none is left.
 4. Each comparison takes the whole shingle sets.  It is left out only where the
-   shingles that no other text has already rule the similarity out.  Links are joined into classes
-   with alternating star contraction.
+   shingles that no other text has already rule the similarity out.  Links are
+   joined into classes with alternating star contraction.
 5. A text that left a bucket with one leader may still link others to it.  So in
    every bucket that holds more than one class, all members of different classes
    are compared, and the classes that they link become one.
