@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import (
+    fingerprints,
     html_text,
+    importance_sampling,
     language_id,
     language_model,
     license_scan,
@@ -94,3 +96,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_model.fit_quality(measured.filter("NOT held_out"), table(spark, tables_dir, "labels"))
     scored = quality_model.score_quality(measured, model)
     return scored.select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def resembling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for how much their words resemble the benchmark's."""
+    documents, benchmark = (table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance_sampling.resample(documents, benchmark, percent=10, longest=1, seed=2024).withColumnRenamed("id", "doc_id")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the component of those that lie close together."""
+    return fingerprints.group_fingerprints(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
