@@ -28,21 +28,34 @@ def with_read_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("read_date", F.to_date("dtread"))
 
 
-def daily_means(readings: DataFrame, day: _dt.date | None = None) -> DataFrame:
-    """``id_thingsensor, year, month, day, value``: mean of each channel's readings per UTC day."""
-    dated = with_read_date(readings)
-    if day is not None:
-        dated = dated.filter(F.col("read_date") == F.lit(day))
-    grouped = dated.groupBy("id_thingsensor", "read_date").agg(F.avg("value").alias("value"))
+def daily_parts(readings: DataFrame) -> DataFrame:
+    """:func:`daily_means` with the ``total`` and the number (``n_values``) of the values that arrived in time.
+
+    Late values can be added to these at any time, again and again, without counting one twice.
+    """
+    in_time = F.when(F.to_date("dt") <= F.col("read_date"), F.col("value"))
+    grouped = with_read_date(readings).groupBy("id_thingsensor", "read_date").agg(
+        F.avg("value").alias("value"), F.sum(in_time).alias("total"), F.count(in_time).alias("n_values")
+    )
     return grouped.select(
         "id_thingsensor",
         F.year("read_date").alias("year"),
         F.month("read_date").alias("month"),
         F.dayofmonth("read_date").alias("day"),
         "value",
+        "total",
+        "n_values",
     )
 
 
+def daily_means(readings: DataFrame, day: _dt.date | None = None) -> DataFrame:
+    """``id_thingsensor, year, month, day, value``: mean of each channel's readings per UTC day."""
+    dated = with_read_date(readings)
+    if day is not None:
+        dated = dated.filter(F.col("read_date") == F.lit(day))
+    return daily_parts(dated).drop("total", "n_values")
+
+
 def monthly_means(daily: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
     """``id_thingsensor, year, month, value``: unweighted mean of the daily means."""
     if year is not None:
@@ -103,7 +116,7 @@ def rollup_coverage(daily: DataFrame) -> DataFrame:
     return counts.withColumn("days_in_month", F.dayofmonth(F.last_day(first)))
 
 
-def on_time_daily_means(readings: DataFrame, first_day: _dt.date | None = None, end_day: _dt.date | None = None) -> DataFrame:
+def on_time_daily_parts(readings: DataFrame, first_day: _dt.date | None = None, end_day: _dt.date | None = None) -> DataFrame:
     """Daily means as the nightly close stores them: only readings that arrived before the next midnight.
 
     Equivalent to running the close each night for every day in
@@ -114,7 +127,17 @@ def on_time_daily_means(readings: DataFrame, first_day: _dt.date | None = None,
         dated = dated.filter(F.col("read_date") >= F.lit(first_day))
     if end_day is not None:
         dated = dated.filter(F.col("read_date") < F.lit(end_day))
-    return daily_means(dated)
+    return daily_parts(dated)
+
+
+def late_parts(readings: DataFrame) -> DataFrame:
+    """``id_thingsensor, year, month, day, late_total, late_values, n_late`` of the readings that arrived after their day."""
+    late = with_read_date(readings).filter(F.to_date("dt") > F.col("read_date"))
+    grouped = late.groupBy("id_thingsensor", "read_date").agg(
+        F.sum("value").alias("late_total"), F.count("value").alias("late_values"), F.count(F.lit(1)).alias("n_late")
+    )
+    day = {"year": F.year("read_date"), "month": F.month("read_date"), "day": F.dayofmonth("read_date")}
+    return grouped.withColumns(day).drop("read_date")
 
 
 def signed_means(readings: DataFrame) -> DataFrame:

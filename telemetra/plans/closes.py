@@ -48,12 +48,18 @@ def _log_one(store: HubStore, command: str) -> None:
     store.log(store.spark.range(1).select(F.lit(command).alias("command")))
 
 
+def _log_new(store: HubStore, commands: list[str]) -> None:
+    """Log the commands that no earlier run has logged."""
+    listed = store.spark.createDataFrame([(c,) for c in commands], "command string")
+    store.log(listed.join(store.job_log.read(), "command", "left_anti"))
+
+
 def close_day(store: HubStore, as_of: _dt.date, on_conflict: str = "error") -> DataFrame:
     """Roll up day ``as_of - 1`` from readings that arrived before ``as_of``; purge that day; log."""
     day = as_of - _dt.timedelta(days=1)
     cutoff = _midnight(as_of)
     present = store.readings().filter((F.col("read_date") == F.lit(day)) & (F.col("dt") < F.lit(cutoff)))
-    daily = _stamp(rollups.daily_means(present))
+    daily = _stamp(rollups.daily_parts(present))
     this_day = (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
     store.store_rollup(store.daily, daily, DAILY_KEY, on_conflict, period=this_day)
     store.purge(store.spark.range(1).select(F.lit(day).alias("read_date"), F.lit(cutoff).alias("cutoff")))
@@ -73,7 +79,7 @@ def close_days(store: HubStore, start: _dt.date, as_of: _dt.date, on_conflict: s
     """
     spark = store.spark
     readings = store.readings().filter((F.col("read_date") >= F.lit(start)) & (F.col("read_date") < F.lit(as_of)))
-    daily = _stamp(rollups.on_time_daily_means(readings, start, as_of))
+    daily = _stamp(rollups.on_time_daily_parts(readings, start, as_of))
     store.store_rollup(store.daily, daily, DAILY_KEY, on_conflict)
     days = spark.sql(
         f"SELECT explode(sequence(DATE'{start.isoformat()}', DATE'{(as_of - _dt.timedelta(days=1)).isoformat()}')) AS read_date"
@@ -167,12 +173,12 @@ def scheduled_closes(store: HubStore, start: _dt.date, as_of: _dt.date) -> None:
             F.make_date("year", "month", F.lit(1)).between(F.lit(_dt.date(*months[0], 1)), F.lit(_dt.date(*months[-1], 1)))
         )
         store.store_rollup(store.monthly, _stamp(rollups.monthly_means(daily)), MONTHLY_KEY, "skip")
-        store.log(store.spark.createDataFrame([(MONTHLY_COMMAND.format(month=m, year=y),) for y, m in months], "command string"))
+        _log_new(store, [MONTHLY_COMMAND.format(month=m, year=y) for y, m in months])
     years = [year for year in range(start.year, as_of.year) if _dt.date(year, 1, 1) >= start.replace(month=1, day=1)]
     if years:
         monthly = store.monthly.read().filter(F.col("year").isin(years))
         store.store_rollup(store.yearly, _stamp(rollups.yearly_means(monthly)), YEARLY_KEY, "skip")
-        store.log(store.spark.createDataFrame([(YEARLY_COMMAND.format(year=year),) for year in years], "command string"))
+        _log_new(store, [YEARLY_COMMAND.format(year=year) for year in years])
 
 
 def job_log(
@@ -191,7 +197,7 @@ def backfill(store: HubStore) -> DataFrame:
         period = [k for k in keys if k != "id_thingsensor"]
         store.store_rollup(table, _stamp(rows.join(table.read().select(*period).distinct(), period, "left_anti")), keys, "skip")
 
-    add(store.daily, rollups.daily_means(store.readings()), DAILY_KEY)
+    add(store.daily, rollups.daily_parts(store.readings()), DAILY_KEY)
     add(store.monthly, rollups.monthly_means(store.daily.read()), MONTHLY_KEY)
     add(store.yearly, rollups.yearly_means(store.monthly.read()), YEARLY_KEY)
     null_int = F.lit(None).cast("int")

@@ -141,6 +141,8 @@ DAILY = _schema(
     ("day", IntegerType(), True),
     ("value", DoubleType(), True),
 )
+#: Sum and number of the values that a day's mean was first made of, so that late ones can be added.
+DAILY_PARTS = (StructField("total", DoubleType(), True), StructField("n_values", LongType(), True))
 MONTHLY = _schema(
     ("dt", TimestampType(), True),
     ("id_thingsensor", LongType(), True),
@@ -159,3 +161,5 @@ REJECTS = StructType(MESSAGES.fields + [StructField("outcome", StringType(), Tru
 #: Logical deletes of stored readings: every reading dated ``read_date`` that
 #: arrived before ``cutoff`` is gone.
 PURGES = _schema(("read_date", DateType(), True), ("cutoff", TimestampType(), True), ("dt", TimestampType(), True))
+#: How many readings of a date the purges up to ``purged_at`` removed from the files.
+RECLAIMS = _schema(("read_date", DateType(), True), ("purged_at", TimestampType(), True), ("n_deleted", LongType(), True))

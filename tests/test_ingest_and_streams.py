@@ -210,7 +210,7 @@ def test_busy_day_spreads_over_several_files(spark, scratch):
     finally:
         spark.conf.unset("telemetra.rowsPerFile")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    files = glob.glob(f"{scratch}/readings/data/commit=*/read_date=2024-01-01/*.parquet")
+    files = glob.glob(f"{scratch}/readings/data/read_date=2024-01-01/*.parquet")
     assert len(files) >= 2
     assert store.readings().count() == len(rows)
 
