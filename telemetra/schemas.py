@@ -163,3 +163,14 @@ REJECTS = StructType(MESSAGES.fields + [StructField("outcome", StringType(), Tru
 PURGES = _schema(("read_date", DateType(), True), ("cutoff", TimestampType(), True), ("dt", TimestampType(), True))
 #: How many readings of a date the purges up to ``purged_at`` removed from the files.
 RECLAIMS = _schema(("read_date", DateType(), True), ("purged_at", TimestampType(), True), ("n_deleted", LongType(), True))
+#: Key values that break a rule of the stored tables, as found in one write (``source``).
+FINDINGS = _schema(
+    ("table_name", StringType(), True),
+    ("rule", StringType(), True),
+    ("column_names", StringType(), True),
+    ("key_value", StringType(), True),
+    ("n_rows", LongType(), True),
+    ("source", StringType(), True),
+)
+#: Writes whose rows have been checked.
+CHECKED = _schema(("table_name", StringType(), True), ("source", StringType(), True))

@@ -227,6 +227,8 @@ class HubStore:
         self.job_log = CommittedTable(spark, self.root, "job_log", schemas.JOB_LOG)
         self.purges = CommittedTable(spark, self.root, "purges", schemas.PURGES)
         self.reclaims = CommittedTable(spark, self.root, "reclaims", schemas.RECLAIMS)
+        self.findings = CommittedTable(spark, self.root, "findings", schemas.FINDINGS)
+        self.checked = CommittedTable(spark, self.root, "checked", schemas.CHECKED)
 
     # Connections ------------------------------------------------------------
     def connections(self, exclude_batch: str | None = None) -> DataFrame:
@@ -246,12 +248,15 @@ class HubStore:
         joined = rows.join(sized(purges), "read_date", "left")
         return joined.withColumn("purged_at", F.array_max(F.transform(covers, lambda p: p["dt"]))).drop("_purges")
 
+    def rows(self, table: CommittedTable) -> DataFrame | None:
+        """Rows of ``table`` with their ``commit``, less purged readings; None before the first commit."""
+        rows = table.rows()
+        return rows if rows is None or table is not self.readings_table else self._purged(rows).filter("purged_at IS NULL")
+
     def readings(self) -> DataFrame:
         """Stored readings, less those that a purge has removed."""
-        rows = self.readings_table.rows()
-        if rows is None:
-            return self.readings_table.empty()
-        return self._purged(rows).filter("purged_at IS NULL").select(*[f.name for f in self.readings_table.schema.fields])
+        rows, table = self.rows(self.readings_table), self.readings_table
+        return table.empty() if rows is None else rows.select(*[f.name for f in table.schema.fields])
 
     def purge(self, days: DataFrame) -> None:
         """Delete stored readings of ``days`` (``read_date`` and ``cutoff``; a NULL cutoff removes all that is stored by now)."""
