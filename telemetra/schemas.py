@@ -95,6 +95,20 @@ ACCOUNT_THINGS = _schema(
     ("id_account", LongType(), True),
     ("id_thing", LongType(), True),
 )
+#: Settings and free labels of devices, and labels of channels.
+THING_PARAMS = _schema(
+    ("id", LongType(), True),
+    ("dt", TimestampType(), True),
+    ("id_thing", LongType(), True),
+    ("key", StringType(), True),
+    ("value", StringType(), True),
+)
+THING_TAGS = _schema(
+    ("id", LongType(), True), ("dt", TimestampType(), True), ("id_thing", LongType(), True), ("name", StringType(), True)
+)
+CHANNEL_TAGS = _schema(
+    ("id", LongType(), True), ("dt", TimestampType(), True), ("id_thingsensor", LongType(), True), ("name", StringType(), True)
+)
 CONNECTIONS = _schema(
     ("id", LongType(), True),
     ("dt", TimestampType(), True),
