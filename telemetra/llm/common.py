@@ -5,7 +5,7 @@ from __future__ import annotations
 import ctypes
 import gc
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
@@ -61,6 +61,14 @@ def bounded_sample(df: DataFrame, label: str, per_label: int, order: Column) ->
     return near.withColumn("_rank", rank).filter(F.col("_rank") <= per_label).drop("_rank", "_rows", "_order")
 
 
+def unused(name: str, taken: Iterable[str]) -> str:
+    """``name``, lengthened until no column in ``taken`` has it (in whatever case)."""
+    lower = {c.lower() for c in taken}
+    while name.lower() in lower:
+        name += "_"
+    return name
+
+
 T = TypeVar("T")
 
 

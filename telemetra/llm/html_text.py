@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.common import stored
+from telemetra.llm.common import stored, unused
 from telemetra.llm.near_duplicates import portions
 from telemetra.operators.joins import lookup_join
 
@@ -41,8 +41,10 @@ from telemetra.operators.joins import lookup_join
 LEAST_PAGES = 5
 SHARE = 0.02
 
+#: A comment, a declaration or a tag.  Quotes count only right after an equals sign, and what
+#: never ends reaches to the end of the page, so each character is read once.
 _MARKUP = re.compile(
-    r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=\s*(?>\"[^\"]*\"|'[^']*')|=)*+)(?:>|\Z)",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role|aria-label|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
@@ -60,6 +62,8 @@ ROLES = {
     "complementary", "contentinfo", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Those of them that mark a part of an article by any word of a class, or by an id of their own.
+MARKED = {"ad", "ads", "advert", "advertisement", "comment", "comments", "disqus", "replies", "sponsored"}
 #: Elements that begin and end a block of text.
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
@@ -108,7 +112,7 @@ def parse(html: str) -> Element:
         element = Element(tag, found[3], at)
         at.parts.append(element)
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*[^>]*>", re.IGNORECASE).search(html, place)
+            end = re.compile(rf"</{re.escape(tag)}(?![a-z0-9])[^>]*(?:>|\Z)", re.IGNORECASE).search(html, place)
             place = end.end() if end else len(html)
         elif tag not in VOID and not (found[3].endswith("/") and tag not in BLOCKS):
             at = element
@@ -118,7 +122,11 @@ def parse(html: str) -> Element:
 
 
 def named_aside(element: Element, in_article: bool) -> bool:
-    """Whether an element says itself that it stands beside the main text."""
+    """Whether an element says itself that it stands beside the main text.
+
+    Sections of an article have names too: ``related-work`` is a part of it, while
+    ``related`` alone, ``ad-slot`` and ``comment-list`` aren't.
+    """
     if element.tag in DROPPED or element.tag == "header" and not in_article:
         return True
     if not element.attributes or element.tag in ("html", "body", "article", "main"):
@@ -127,7 +135,17 @@ def named_aside(element: Element, in_article: bool) -> bool:
         name = name.lower()
         if name == "hidden" or name == "aria-hidden" and "true" in values:
             return True
-        if name in ("class", "id", "role") and ROLES.intersection(_WORDS.findall("".join(values).lower())):
+        if name not in ("class", "id", "role"):
+            continue
+        value = "".join(values).lower()
+        words = set(_WORDS.findall(value))
+        if not in_article:
+            aside = ROLES & words
+        elif name == "id":
+            aside = value in MARKED
+        else:
+            aside = MARKED & words or ROLES.intersection(value.split())
+        if aside:
             return True
     return False
 
@@ -270,11 +288,13 @@ def extract_text(df: DataFrame, url_col: str = "url", html_col: str = "html") ->
     def extracted(htmls: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series([main_text(h or "", set() if t is None else set(t)) for h, t in zip(htmls, templates, strict=True)], dtype=object)
 
-    keep = [F.col(f"`{c}`") for c in df.columns if c not in (html_col, "text")]
-    rows = df.select(*keep, F.col(html_col).alias("_html"), _host(url_col).alias("host_"))
+    kept = [c for c in df.columns if c not in (html_col, "text")]
+    keep = [F.col(f"`{c}`") for c in kept]
+    page, host, hashes = (unused(name, df.columns) for name in ("_page", "_host", "_template"))
+    rows = df.select(*keep, F.col(html_col).alias(page), _host(url_col).alias(host))
     entries = template.select(F.explode("template")).count()
-    joined = lookup_join(rows, template.withColumnRenamed("host", "host_"), ["host_"], "left", fits=entries <= BROADCAST_ENTRIES)
-    return joined.select(*keep, extracted("_html", "template").alias("text"))
+    joined = lookup_join(rows, template.select(F.col("host").alias(host), F.col("template").alias(hashes)), [host], "left", fits=entries <= BROADCAST_ENTRIES)
+    return joined.select(*keep, extracted(page, hashes).alias("text"))
 
 
 #: Template hashes (8 bytes each) that may travel to every task; beyond, pages are joined by host.

@@ -185,24 +185,27 @@ def judge_quality(df: DataFrame, text_col: str = "text", groups: tuple[str, ...]
     base rules) and ``kept``.  Statistics replace input columns of the same name.
     """
     made = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "base_failed", "distance", "kept"}
-    keep = [c for c in df.columns if c not in made or c == text_col]
-    stats = stored(word_statistics(df.select(*[F.col(f"`{c}`") for c in keep]), text_col), "word-statistics")
+    # The given columns go by a number meanwhile, so that none has the name of a step's own column.
+    given = {c: f"given_{i}" for i, c in enumerate(df.columns) if c not in made and c != text_col}
+    group = F.concat_ws("\u0001", *[F.coalesce(F.col(f"`{g}`").cast("string"), F.lit("\u0002")) for g in groups])
+    numbered = df.select(*[F.col(f"`{c}`").alias(n) for c, n in given.items()], group.alias("_group"), F.col(f"`{text_col}`").alias("text"))
+    stats = stored(word_statistics(numbered, "text"), "word-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = _features(stats.withColumn("base_failed", failed))
-    group = F.concat_ws("\u0001", *[F.coalesce(F.col(f"`{g}`").cast("string"), F.lit("\u0002")) for g in groups]) if groups else F.lit("")
-    passed = rows.filter(~F.col("base_failed")).select(*_NAMES, F.explode(F.array(group, F.lit("\u0003"))).alias("_group"))
+    passed = rows.filter(~F.col("base_failed")).select(*_NAMES, F.explode(F.array("_group", F.lit("\u0003"))).alias("_group"))
     estimates = robust_estimates(passed, ["_group"])
     whole = estimates.filter(F.col("_group") == "\u0003").drop("_group")
     own = estimates.filter((F.col("_group") != "\u0003") & (F.col("rows") >= CORE_SHARE * MIN_GROUP))
     # The estimate over the whole table is one row; it serves the groups that are too small for their own.
     first = whole.first()
     values = first.asDict() if first else {}
-    judged = lookup_join(rows.withColumn("_group", group), own, ["_group"], "left")
+    judged = lookup_join(rows, own, ["_group"], "left")
     for c in whole.columns:
         judged = judged.withColumn(c, F.coalesce(F.col(c), F.lit(values.get(c)).cast("double")))
     limit = chi_square_quantile(1 - TAIL, len(_NAMES))
     return judged.withColumn("distance", F.when(~F.col("base_failed"), _distance())).select(
-        *[F.col(f"`{c}`") for c in stats.columns],
+        *[F.col(n).alias(c) for c, n in given.items()],
+        *[c for c in stats.columns if c in made],
         "base_failed",
         "distance",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))).alias("kept"),
