@@ -7,7 +7,7 @@ the shared checkpoint folder and hands the next stage what it reads back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import language_id, near_duplicates, quality_rules, token_packing
@@ -16,42 +16,59 @@ from telemetra.llm.queries import tokenizer_file
 from telemetra.operators.joins import lookup_join
 
 
+def _given(docs: DataFrame) -> Column:
+    """All columns of ``docs`` in one, out of the way of the columns that a stage adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language, and fill in the languages that are missing."""
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
+    """Drop documents without a language, and fill in the languages that are missing.
+
+    Null and empty texts, and texts without a letter, have no language.
+    """
+    found = language_id.identify_languages(docs.select(_given(docs), "text"), language_id.fit_languages(docs))
     known = found.filter(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    lang = F.coalesce("given.lang", "lang_pred").alias("lang")
+    return known.select(*[lang if c == "lang" else F.col(f"given.`{c}`") for c in docs.columns])
 
 
-def _text_keys(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    v1, v2 = near_duplicates.text_key()
-    return docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")), "_v1": v1, "_v2": v2})
+KEY = ["id_", "v1_", "v2_"]
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``given`` and a key of each document's id and text; a null id counts as empty text."""
+    keys = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")), *near_duplicates.text_key()]
+    return docs.select(_given(docs), *[key.alias(name) for key, name in zip(keys, KEY, strict=True)])
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    keyed = _text_keys(docs)
-    judged = quality_rules.judge_quality(keyed.select("_id", "_v1", "_v2", "lang", "source", "text"))
-    rejected = judged.filter("NOT kept").select("_id", "_v1", "_v2").distinct()
-    return lookup_join(keyed, stored(rejected, "rejected"), ["_id", "_v1", "_v2"], "left_anti").select(docs.columns)
+    """Drop documents that the quality rules reject, null and empty texts among them."""
+    keyed = _keyed(docs)
+    judged = quality_rules.judge_quality(keyed.select(*KEY, "given.lang", "given.source", "given.text"))
+    rejected = judged.filter("NOT kept").select(*KEY).distinct()
+    return lookup_join(keyed, stored(rejected, "rejected"), KEY, "left_anti").select("given.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near duplicates."""
-    keyed = _text_keys(docs)
+    """Keep the document with the smallest id of every class of near duplicates.
+
+    All null and empty texts are one class.  Where no document of a class has an
+    id, one of them stays all the same.
+    """
+    keyed = _keyed(docs)
     classes = stored(near_duplicates.group_near_duplicates(docs), "classes")
-    first = F.min(F.struct(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("_id"), F.col("v1").alias("_v1"), F.col("v2").alias("_v2")))
-    rows = classes.withColumn("own", F.col("id").eqNullSafe(F.col("class_id")))
-    kept = rows.filter("own").groupBy("label").agg(first.alias("k")).select("k.*")
-    spare = classes.select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("_id"), F.col("v1").alias("_v1"), F.col("v2").alias("_v2"))
-    counted = spare.groupBy("_id", "_v1", "_v2").agg(F.count(F.lit(1)).alias("rows")).join(kept.withColumn("kept", F.lit(True)), ["_id", "_v1", "_v2"], "left")
+    own_key = [F.coalesce(F.col("id").cast("string"), F.lit("")), F.col("v1"), F.col("v2")]
+    own_key = [key.alias(name) for key, name in zip(own_key, KEY, strict=True)]
+    own = classes.filter(F.col("id").eqNullSafe(F.col("class_id")))
+    kept = own.groupBy("label").agg(F.min(F.struct(*own_key)).alias("k")).select("k.*", F.lit(True).alias("kept"))
+    counted = classes.select(*own_key).groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")).join(kept, KEY, "left")
     counted = stored(counted, "choice")
-    gone = counted.filter("kept IS NULL OR rows > 1").select("_id", "_v1", "_v2")
-    single = lookup_join(keyed, gone, ["_id", "_v1", "_v2"], "left_anti")
+    gone = counted.filter("kept IS NULL OR rows > 1").select(*KEY)
+    single = lookup_join(keyed, gone, KEY, "left_anti")
     # Rows repeated whole, id included, leave one of them.
-    repeated = counted.filter("kept AND rows > 1").select("_id", "_v1", "_v2")
-    one = lookup_join(keyed, repeated, ["_id", "_v1", "_v2"], "left_semi").dropDuplicates(["_id", "_v1", "_v2"])
-    return single.union(one).select(docs.columns)
+    repeated = counted.filter("kept AND rows > 1").select(*KEY)
+    one = lookup_join(keyed, repeated, KEY, "left_semi").dropDuplicates(KEY)
+    return single.union(one).select("given.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
