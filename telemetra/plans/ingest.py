@@ -101,10 +101,13 @@ def payload_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.payloads.read().select("id", "dt", "id_connection", "payload")
 
 
-def archived_with_connections(store: HubStore) -> DataFrame:
-    """Archived payloads with the ``qos, retained, topic`` of their connection."""
+def archived_with_connections(store: HubStore, payload_ids: DataFrame | None = None) -> DataFrame:
+    """Archived payloads, all or those in ``payload_ids``, with the ``qos, retained, topic`` of their connection."""
+    archived = store.payloads.read()
+    if payload_ids is not None:
+        archived = archived.join(payload_ids.select("id").distinct(), "id", "left_semi")
     keys = store.connections().select(F.col("id").alias("id_connection"), "qos", "retained", "topic")
-    return lookup_join(store.payloads.read(), keys, "id_connection")
+    return lookup_join(archived, keys, "id_connection")
 
 
 def join_connection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,9 +118,7 @@ def join_connection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay(store: HubStore, registry: decode.Registry, payload_ids: DataFrame | None = None) -> DataFrame:
     """Re-derive readings from the archive, for all payloads or those in ``payload_ids`` (column ``id``)."""
-    archived = archived_with_connections(store)
-    if payload_ids is not None:
-        archived = archived.join(payload_ids.select("id").distinct(), "id", "left_semi")
+    archived = archived_with_connections(store, payload_ids)
     as_messages = archived.select(F.col("id").alias("msg_id"), "dt", "topic", "payload", "qos", "retained")
     return decode.decode_readings(as_messages.select(*MESSAGE_COLUMNS), registry).select(*READING_COLUMNS)
 
