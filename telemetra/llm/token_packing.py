@@ -99,7 +99,7 @@ _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
 def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per process, kept from task to task."""
+    """One tokenizer per process, kept from task to task; the words that it remembers go when a task ends."""
     if path not in _TOKENIZERS:
         _TOKENIZERS[path] = WordTokenizer(path)
     return _TOKENIZERS[path]
@@ -109,7 +109,8 @@ def tokenized_pieces(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     """``id, start, length, ids_crc32, doc_tokens``: each document cut into full sequences and a remainder."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(tokenizer_path).encode
+        tokenizer = _tokenizer(tokenizer_path)
+        encode = tokenizer.encode
         end = struct.pack("<I", END)
         for whole in batches:
             for batch in portions(whole):
@@ -125,6 +126,8 @@ def tokenized_pieces(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                         tokens.append(len(ids) // 4)
                 numbers = [pa.array(x, pa.int64()) for x in (start, length, crc, tokens)]
                 yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(rows, pa.int64())), *numbers], ["id", "start", "length", "ids_crc32", "doc_tokens"])
+        # Later stages run in the same process and need the memory.
+        tokenizer.clear()
 
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
