@@ -1,15 +1,12 @@
-"""SentencePiece encoding and decoding as a weighted finite-state transducer.
+"""SentencePiece encoding and decoding, word by word.
 
-The transducer reads normalised characters and writes piece ids.  It has an arc
-for every piece of the vocabulary, and arcs through the bytes of characters
-that no piece covers.  Its state is the piece written last: two neighbours cost
-nothing if merging their joined text would keep them apart, and infinitely much
-otherwise.  Byte-pair merging gives exactly the one sequence whose neighbours
-all pass that test, so the tropical shortest path through the transducer
-composed with a text is the tokenizer's own answer.
+The tokenizer's own normaliser prepares a text.  A word is then written as the
+first longest pieces whose neighbours merging would keep apart; characters that
+no piece covers are written as bytes.  Byte-pair merging gives exactly the one
+sequence whose neighbours all pass that test, so the ids are the tokenizer's own.
 
 No piece reaches from a letter into the space mark behind it.  A text is
-therefore composed word by word, and paths of words seen before are remembered.
+therefore written word by word, and the pieces of words seen before are remembered.
 
 Defined results for odd rows: a null text counts as empty, and an empty text
 has no ids; repeated rows get equal results; an empty table gives an empty
