@@ -18,7 +18,8 @@ shingles is ``SIMILARITY`` or more; classes are the connected groups.
    joined into classes with alternating star contraction.
 5. A text that left a bucket with one leader may still link others to it.  So in
    every bucket that holds more than one class, all members of different classes
-   are compared, and the classes that they link become one.
+   are compared, and the classes that they link become one.  Here a text stands as
+   its differences from the bucket's fullest text, which are few and tell as much.
 
 Every step is a join or a partial aggregation over stored tables, so a group
 holding a third of all rows spreads over tasks, and a lost executor costs a
@@ -112,15 +113,19 @@ def portions(batch: pa.RecordBatch, text_bytes: int = 4_000_000) -> Iterator[pa.
             yield batch.slice(a, b - a)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (node, leader, near) with ``alike``: whether the shingle sets reach the similarity."""
-    close = pairs.filter("near").select("node", "leader")
-    named = sized(close.select(F.explode(F.array("node", "leader")).alias("node")).distinct())
+def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (node, leader) with the ``shingles`` of the node and those of its leader, ``_led``."""
+    named = sized(pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct())
     needed = sets.join(named, "node", "left_semi")
-    led = lookup_join(close, needed.select(F.col("node").alias("leader"), F.col("shingles").alias("_led")), ["leader"], fits=False)
+    led = lookup_join(pairs, needed.select(F.col("node").alias("leader"), F.col("shingles").alias("_led")), ["leader"], fits=False)
+    return led.join(needed, "node")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (node, leader) with ``alike``: whether the shingle sets reach the similarity."""
     both = F.size(F.array_intersect("shingles", "_led"))
     alike = both >= SIMILARITY * (F.size("shingles") + F.size("_led") - both)
-    return led.join(needed, "node").select("node", "leader", alike.alias("alike"))
+    return _side_by_side(pairs, sets).select("node", "leader", alike.alias("alike"))
 
 
 def with_shared(buckets: DataFrame, sets: DataFrame) -> DataFrame:
@@ -151,7 +156,7 @@ def linked(buckets: DataFrame, sets: DataFrame) -> DataFrame:
         heads = ranked.filter(F.col("_rank") <= leaders).select("bucket", F.col("node").alias("leader"), F.col("size").alias("_size"), F.col("shared").alias("_shared"))
         met = lookup_join(buckets, heads, ["bucket"], fits=False).filter("node <> leader")
         met = stored(met.select("bucket", "node", "leader", "size", "shared", "fullness", may_be_similar().alias("near")), "met")
-        judged = stored(_similar(met.select("node", "leader", "near").distinct(), sets), "judged")
+        judged = stored(_similar(met.filter("near").select("node", "leader").distinct(), sets), "judged")
         found = judged.filter("alike").select("node", "leader")
         links = found if links is None else links.union(found)
         # What no leader of its bucket resembles goes on; leaders have met every member of theirs.
@@ -171,13 +176,31 @@ def linked(buckets: DataFrame, sets: DataFrame) -> DataFrame:
         leaders *= 2
 
 
+def with_differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` of buckets that hold several classes, with ``differs``.
+
+    These are the shingles that either the text or its bucket's fullest text
+    has, but not both: few in a group of edited copies.
+    """
+    top = F.max(F.struct("fullness", "node")).alias("top")
+    tops = members.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"), top)
+    tops = tops.filter("a <> b").select("bucket", F.col("top.node").alias("leader"))
+    placed = stored(lookup_join(members, tops, ["bucket"], fits=False), "placed")
+    differs = F.concat(F.array_except("shingles", "_led"), F.array_except("_led", "shingles"))
+    met = _side_by_side(placed.select("node", "leader").distinct(), sets).select("node", "leader", differs.alias("differs"))
+    return placed.join(met, ["node", "leader"]).drop("leader", "fullness")
+
+
 def links_across(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between nodes of different classes (``node, label``) that share a bucket.
 
     The members outside a bucket's largest class, its guests, meet all others.
+    Two texts differ in the shingles in which just one of them differs from the
+    bucket's fullest text, so the join itself tells links from other pairs.
     """
-    members = lookup_join(buckets.select("bucket", "node", "size", "shared"), labels, ["node"], "left", fits=False)
+    members = lookup_join(buckets.select("bucket", "node", "size", "shared", "fullness"), labels, ["node"], "left", fits=False)
     members = stored(members.withColumn("label", F.coalesce("label", "node")), "members")
+    members = stored(with_differences(members, sets), "differences")
     sizes = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
     several = sizes.groupBy("bucket").agg(F.sum("n").alias("all"), F.max(F.struct("n", "label")).alias("home")).filter("all > home.n")
     blocks = [F.ceil(F.col(n) / BLOCK).cast("int").alias(b) for n, b in (("all", "rows"), ("guests", "columns"))]
@@ -192,11 +215,15 @@ def links_across(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> Data
 
     hosts = met.withColumn("row", numbered("rows")).withColumn("column", every("columns"))
     guests = met.filter("label <> home").withColumn("column", numbered("columns")).withColumn("row", every("rows"))
-    guests = guests.select("bucket", "row", "column", F.col("node").alias("leader"), F.col("label").alias("_label"), F.col("size").alias("_size"), F.col("shared").alias("_shared"))
+    others = {"node": "leader"} | {c: f"_{c}" for c in ("label", "size", "shared", "differs")}
+    guests = guests.select("bucket", "row", "column", *[F.col(c).alias(name) for c, name in others.items()])
     once = (F.col("label") == F.col("home")) | (F.col("node") < F.col("leader"))
-    pairs = hosts.join(guests, ["bucket", "row", "column"]).filter((F.col("label") != F.col("_label")) & may_be_similar() & once)
-    pairs = stored(pairs.select("node", "leader", F.lit(True).alias("near")).distinct(), "pairs")
-    return _similar(pairs, sets).filter("alike").select("node", "leader")
+    apart = F.size("differs") + F.size("_differs") - 2 * F.size(F.array_intersect("differs", "_differs"))
+    # Sets a and b have (a + b - apart) / 2 shingles in common and (a + b + apart) / 2 in all.
+    total = F.col("size") + F.col("_size")
+    alike = total - apart >= SIMILARITY * (total + apart)
+    pairs = hosts.join(guests, ["bucket", "row", "column"]).filter((F.col("label") != F.col("_label")) & once & may_be_similar() & alike)
+    return pairs.select("node", "leader").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
