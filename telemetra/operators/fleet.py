@@ -62,11 +62,19 @@ def account_usage(classified: DataFrame, registry: decode.Registry, accounts: Da
     )
 
 
+def plain_decimals(channel_params: DataFrame, kind: Column) -> DataFrame:
+    """``id_thingsensor, kind, number`` of parameters: of repeated kinds the row with the smallest id holds.
+
+    Kinds whose value is no plain decimal number are left out.
+    """
+    first = channel_params.groupBy("id_thingsensor", kind.alias("kind")).agg(F.min_by("value", "id").alias("text"))
+    return first.filter(F.col("text").rlike(_DECIMAL)).select("id_thingsensor", "kind", F.col("text").cast("double").alias("number"))
+
+
 def alarm_limits(channel_params: DataFrame) -> DataFrame:
-    """``id_thingsensor, kind, limit_value``: of repeated keys the row with the smallest id holds."""
+    """``id_thingsensor, kind, limit_value`` of every alarm limit that is set."""
     kind = F.coalesce(*[F.when(F.col("key") == key, kind) for key, kind in ALARM_KEYS.items()])
-    first = channel_params.filter(kind.isNotNull()).groupBy("id_thingsensor", kind.alias("kind")).agg(F.min_by("value", "id").alias("text"))
-    return first.filter(F.col("text").rlike(_DECIMAL)).select("id_thingsensor", "kind", F.col("text").cast("double").alias("limit_value"))
+    return plain_decimals(channel_params.filter(kind.isNotNull()), kind).withColumnRenamed("number", "limit_value")
 
 
 def threshold_alarms(readings: DataFrame, channel_params: DataFrame) -> DataFrame:
