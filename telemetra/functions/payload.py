@@ -15,7 +15,8 @@ Rules for the two members:
   of only digits and dots that reads as a number.  A digits-and-dots string
   that is no number (``1.2.3``, ``.``) is a bad number.  Anything else that is
   present and not null becomes the text ``message``: a string's exact
-  characters, or the compact JSON of a negative number, boolean, object or array.
+  characters, or the compact JSON of a negative number, boolean, object or array
+  (members in the payload's own order).
   A number beyond the range of a double is the text ``Infinity`` or ``-Infinity``.
 
 With ``signed``, numbers below 0 (also as a string of ``-``, digits and dots) set
@@ -38,6 +39,8 @@ _FOURTEEN_DIGITS = r"\A[0-9]{14}\z"
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 _NUMBER_START = "-0123456789"
 _NOT_BLANK = r"[^ \t\r\n]"
+#: A JSON string, or what compact JSON leaves out: white space, and zeros that end a decimal.
+_STRING_OR_PADDING = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\r\n]++|(\.[0-9]*[1-9])0+(?![0-9])|\.0+(?![0-9])'
 
 _DOC = "_doc"
 
@@ -47,20 +50,30 @@ def parsed_document(payload: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
 
 
+def is_one_document(doc: Column, text: Column) -> Column:
+    """Whether ``text``, parsed as ``doc`` by :func:`parsed_document`, is exactly one JSON document.
+
+    ``[<text>]`` parses to an array; exactly one document means a second
+    element is absent and the text is not blank.  A text that closes the
+    array itself (``{"value":1}] junk``) fails to parse as an object's member.
+    """
+    alone = F.when(text.contains("]"), F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()).otherwise(True)
+    return doc.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull() & text.rlike(_NOT_BLANK) & alone
+
+
 def _document_members(doc: Column, payload: Column) -> Column:
     """Whether the payload is one document, ``dt`` as text, and ``value`` as a VARIANT.
 
-    ``[<payload>]`` parses to an array; exactly one document means a second
-    element is absent and the payload is not blank.  A payload that closes the
-    array itself (``{"value":1}] junk``) fails to parse as an object's member.
-    ``dt`` is read as text:
-    a string's characters or a number's digits; missing and JSON null give NULL.
+    ``dt`` is read as text: a string's characters or a number's digits; missing
+    and JSON null give NULL.  The text of ``20240115103000.0`` has lost its
+    point, so a payload with such digits is asked for the member's type.
     """
-    alone = F.when(payload.contains("]"), F.try_parse_json(F.concat(F.lit('{"k":'), payload, F.lit("}"))).isNotNull()).otherwise(True)
-    single = doc.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull() & payload.rlike(_NOT_BLANK) & alone
+    dt_text = F.try_variant_get(doc, "$[0].dt", "string")
+    is_decimal = F.schema_of_variant(F.try_variant_get(doc, "$[0].dt", "variant")).startswith("DECIMAL")
+    pointed = F.when(payload.contains(F.concat(dt_text, F.lit("."))), is_decimal)
     return F.struct(
-        single.alias("_json"),
-        F.try_variant_get(doc, "$[0].dt", "string").alias("_dt_str"),
+        is_one_document(doc, payload).alias("_json"),
+        F.when(pointed, F.concat(dt_text, F.lit(".0"))).otherwise(dt_text).alias("_dt_str"),
         F.try_variant_get(doc, "$[0].value", "variant").alias("_v"),
     )
 
@@ -92,6 +105,11 @@ def _digits_to_time(text: Column) -> Column:
     )
 
 
+def _nested_text(payload: Column) -> Column:
+    """Compact JSON text of member ``value``, an object or array, with its members in the order given."""
+    return F.regexp_replace(F.from_json(payload, "value string")["value"], _STRING_OR_PADDING, "$1$2")
+
+
 def decode_payload(df: DataFrame, payload: str = "payload", arrival: str = "dt", signed: bool = False) -> DataFrame:
     """Add ``is_json, is_object, dtread, time_ok, value, number_ok, message, too_long``.
 
@@ -132,6 +150,7 @@ def decode_payload(df: DataFrame, payload: str = "payload", arrival: str = "dt",
         .when(v_is_string, F.col("_v_str"))
         # Shortest form: -100 and -1e-7, not -100.0 and -1.0E-7.
         .when(v_is_number, F.lower(F.regexp_replace(v_json, r"\.0(?=E|\z)", "")))
+        .when(v_first.isin("{", "["), F.coalesce(_nested_text(p), v_json))
         .otherwise(v_json)
     )
     if signed:

@@ -41,7 +41,7 @@ def _compact(value):
     if isinstance(value, (int, float)):
         return _shortest(value)
     if isinstance(value, dict):
-        return "{" + ",".join(json.dumps(k) + ":" + _compact(v) for k, v in sorted(value.items())) + "}"
+        return "{" + ",".join(json.dumps(k) + ":" + _compact(v) for k, v in value.items()) + "}"
     if isinstance(value, list):
         return "[" + ",".join(_compact(v) for v in value) + "]"
     if value is None:
