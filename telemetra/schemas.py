@@ -172,6 +172,8 @@ YEARLY = _schema(
 )
 JOB_LOG = _schema(("dt", TimestampType(), True), ("command", StringType(), True))
 REJECTS = StructType(MESSAGES.fields + [StructField("outcome", StringType(), True)])
+#: Landed lines that are no delivery, with the path of their file.
+MISFIT_LINES = _schema(("line", StringType(), True), ("file", StringType(), True))
 #: Logical deletes of stored readings: every reading dated ``read_date`` that
 #: arrived before ``cutoff`` is gone.
 PURGES = _schema(("read_date", DateType(), True), ("cutoff", TimestampType(), True), ("dt", TimestampType(), True))
