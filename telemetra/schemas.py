@@ -172,6 +172,12 @@ YEARLY = _schema(
 )
 JOB_LOG = _schema(("dt", TimestampType(), True), ("command", StringType(), True))
 REJECTS = StructType(MESSAGES.fields + [StructField("outcome", StringType(), True)])
+#: When each device id was first registered, as the stream of registrations told it.
+REGISTRATIONS = _schema(("thing_uuid", StringType(), True), ("registered", TimestampType(), True))
+#: What became of each delivery that may have waited for its device.
+ADMISSIONS = _schema(
+    ("msg_id", LongType(), True), ("dt", TimestampType(), True), ("outcome", StringType(), True), ("admitted_at", TimestampType(), True)
+)
 #: Landed lines that are no delivery, with the path of their file.
 MISFIT_LINES = _schema(("line", StringType(), True), ("file", StringType(), True))
 #: Logical deletes of stored readings: every reading dated ``read_date`` that
