@@ -158,3 +158,14 @@ def test_language_model_counts_and_gain(spark, odd_rows, empty):
     # Each word has two successors, which the context tells and plain counts don't.
     assert sum(r["score"] for r in held_out) > 0.9 * sum(r["base_score"] for r in held_out)
     assert language_model.score_texts(empty.withColumn("trains", F.lit(True)), "trains").count() == 0
+
+
+def test_language_model_counts_words_beyond_the_common_ones(spark, monkeypatch):
+    rows = [(i, f"a b a r{i} R{i // 2}", i % 5 != 1) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, trains boolean").repartition(3)
+    want = {r["doc_id"]: r for r in language_model.score_texts(df, "trains").collect()}
+    monkeypatch.setattr(language_model, "COMMON", 3)
+    got = {r["doc_id"]: r for r in language_model.score_texts(df, "trains").collect()}
+    for i, row in got.items():
+        assert row["n_known"] == want[i]["n_known"]
+        assert row["base_score"] == pytest.approx(want[i]["base_score"])
