@@ -160,6 +160,23 @@ def test_language_model_counts_and_gain(spark, odd_rows, empty):
     assert language_model.score_texts(empty.withColumn("trains", F.lit(True)), "trains").count() == 0
 
 
+def test_language_model_tells_infrequent_words_by_context(spark):
+    rng = random.Random(5)
+    n_words = 3 * language_model.PLACES // 2
+    follower = rng.sample(range(n_words), n_words)
+    rows = []
+    for i in range(600):
+        at, words = rng.randrange(n_words), []
+        for _ in range(200):
+            at = follower[at]
+            words.append(f"w{at}")
+        rows.append((i, " ".join(words), i % 5 != 1))
+    df = spark.createDataFrame(rows, "doc_id long, text string, trains boolean")
+    got = language_model.score_texts(df, "trains").filter("NOT trains").collect()
+    # All words are equally frequent, and each has one successor.
+    assert sum(r["score"] for r in got) > 0.85 * sum(r["base_score"] for r in got)
+
+
 def test_language_model_counts_words_beyond_the_common_ones(spark, monkeypatch):
     rows = [(i, f"a b a r{i} R{i // 2}", i % 5 != 1) for i in range(40)]
     df = spark.createDataFrame(rows, "doc_id long, text string, trains boolean").repartition(3)
