@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from telemetra import schemas
 from telemetra.operators import decode, rollups
+from telemetra.operators.joins import lookup_join
 from telemetra.sinks.store import HubStore
 from tests.builders import U, channels, messages, things
 
@@ -70,3 +71,20 @@ def test_decode_stays_in_one_codegen_stage(spark):
     }
     assert len(stages) == 1
     assert sum("Generate inline" in line and "*(" in line for line in plan.splitlines()) == 2
+
+
+def test_shuffled_lookup_reads_the_fact_once(spark, tmp_path):
+    """Frequent keys are found ahead, so the join doesn't run its fact again for each use of them."""
+    path = str(tmp_path / "fact")
+    spark.range(100).select("id", (F.col("id") % 3).alias("k")).write.parquet(path)
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (None, "c")], "k long, name string")
+    spark.conf.set("telemetra.hotKeyRows", "34")
+    spark.conf.set("telemetra.saltBuckets", "4")
+    try:
+        joined = lookup_join(spark.read.parquet(path), dim, ["k"], "left", fits=False)
+        assert _plan(joined).count("Location: InMemoryFileIndex") == 1
+        found = {(r["name"], r["n"]) for r in joined.groupBy("name").agg(F.count("id").alias("n")).collect()}
+        assert found == {("a", 34), ("b", 33), (None, 33)}
+    finally:
+        spark.conf.unset("telemetra.hotKeyRows")
+        spark.conf.unset("telemetra.saltBuckets")
