@@ -215,6 +215,21 @@ def test_busy_day_spreads_over_several_files(spark, scratch):
     assert store.readings().count() == len(rows)
 
 
+def test_quiet_days_stay_in_one_file_in_a_large_write(spark, scratch):
+    import glob
+
+    rows = [(i, D(2024, 1, 1 + i % 10, 12), 4, D(2024, 1, 1 + i % 10, 12), 1.0, None) for i in range(120)]
+    df = spark.createDataFrame(rows, schemas.READINGS).withColumn("read_date", F.to_date("dtread"))
+    spark.conf.set("telemetra.rowsPerFile", "30")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        HubStore(spark, scratch).readings_table.write(df, "b1", expected_rows=len(rows))
+    finally:
+        spark.conf.unset("telemetra.rowsPerFile")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(glob.glob(f"{scratch}/readings/data/*/*.parquet")) == 10
+
+
 def test_stream_joins_over_budget_stay_stream_static(spark, scratch):
     messages = _deliveries(spark)
     landing = f"{scratch}/landing/"
