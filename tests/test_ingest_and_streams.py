@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import Window
@@ -145,6 +147,28 @@ def test_connection_ids_avoid_taken_ids(spark):
     assert len(set(second.values())) == 2
 
 
+def test_connection_ids_reach_payloads_without_a_shuffle(spark):
+    from telemetra.operators import connections as conn
+
+    key = "qos int, retained boolean, topic string"
+    new = spark.createDataFrame([(D(2024, 1, 1), 1, False, "b/2")], f"dt timestamp, {key}")
+    added = conn.assign_ids(new, spark.createDataFrame([], "id bigint"))
+    rows = [(1, 1, False, "a/1", [(5,)]), (2, 1, False, "b/2", None), (3, None, False, "b/2", None)]
+    deliveries = spark.createDataFrame(rows, f"msg_id bigint, {key}, existing array<struct<id: bigint>>")
+    spark.conf.set("telemetra.broadcastLimitBytes", "0")
+    try:
+        found = conn.with_connection_ids(deliveries, added)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            found.explain()
+    finally:
+        spark.conf.unset("telemetra.broadcastLimitBytes")
+    assert "hashpartitioning" not in buf.getvalue()
+    assert {r.msg_id: r.id_connection for r in found.collect()} == {1: 5, 2: added.first()["id"], 3: None}
+    moved = added.withColumn("id", F.lit(77).cast("bigint"))
+    assert {r.msg_id: r.id_connection for r in conn.with_connection_ids(deliveries, moved).collect()} == {1: 5, 2: 77, 3: None}
+
+
 def test_reject_counts_survive_restart(spark, scratch):
     from telemetra import schemas as s
     from telemetra.sinks.store import CommittedTable
