@@ -77,6 +77,26 @@ def test_balance_rerun_and_replay(spark, scratch):
     assert _sorted(replay(store, registry), ["msg_id", "id_thingsensor", "value", "message"]) == readings
 
 
+def test_replay_moves_payloads_once(spark, scratch):
+    """Two devices share a uuid, so that one payload yields a reading for each."""
+    twins = things(spark).union(things(spark, [(9, D(2023, 1, 1), "twin", U, False)]))
+    registry = decode.Registry(twins, channels(spark).union(channels(spark, [(90, D(2023, 1, 1), 9, 6)])))
+    store = HubStore(spark, scratch, base_connections=_base_connections(spark))
+    ingest_batch(store, _deliveries(spark), registry, "b1")
+    readings = _sorted(store.readings(), ["msg_id", "id_thingsensor", "value", "message"])
+    spark.conf.set("telemetra.broadcastLimitBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        replayed = replay(store, decode.Registry(registry.things, registry.channels))
+        plan = replayed._jdf.queryExecution().optimizedPlan().toString()
+        assert _sorted(replayed, ["msg_id", "id_thingsensor", "value", "message"]) == readings
+    finally:
+        spark.conf.unset("telemetra.broadcastLimitBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Payloads are decoded behind the join with their connections' channels, and no join follows.
+    assert "Join" not in plan.split("Generate inline")[0]
+
+
 def _land(messages, folder, parts, slots=None):
     """Write deliveries as ``parts`` files in arrival order, one file per write (only ``slots`` if given)."""
     ordered = messages.withColumn("_slot", F.ntile(parts).over(Window.orderBy("dt", "msg_id")))
